@@ -22,7 +22,7 @@ def load(name: str) -> str:
     """
     folder = resources.files(__name__)
     body = folder.joinpath(f"{name}.sql").read_text()
-    if body.lstrip().upper().startswith(("WITH", "SELECT")) and "-- standalone" in body:
+    if "-- standalone" in body:
         return body
     return folder.joinpath(CHAIN).read_text() + body
 
