@@ -12,6 +12,8 @@ from importlib import resources
 
 
 CHAIN = "_chain.sql"
+MESSAGES = "_messages.sql"
+PAGES = "_pages.sql"
 
 
 def load(name: str) -> str:
@@ -24,6 +26,10 @@ def load(name: str) -> str:
     body = folder.joinpath(f"{name}.sql").read_text()
     if "-- standalone" in body:
         return body
+    if "(uses _pages)" in body:
+        return folder.joinpath(PAGES).read_text() + body
+    if "(uses _messages)" in body:
+        return folder.joinpath(MESSAGES).read_text() + body
     return folder.joinpath(CHAIN).read_text() + body
 
 
