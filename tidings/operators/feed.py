@@ -36,7 +36,7 @@ def feed_articles(pages: DataFrame) -> DataFrame:
     return _typed(article_elements(pages)).drop("_e")
 
 
-def selected_elements(pages: DataFrame, language: str = "en", limit: int = 3) -> DataFrame:
+def selected_elements(pages: DataFrame, language: str = "en", limit: int = 3, carry: tuple = ()) -> DataFrame:
     """The first ``limit`` articles of each page whose language equals
     ``language`` exactly; pos stays the index in the page's data list.
 
@@ -44,8 +44,8 @@ def selected_elements(pages: DataFrame, language: str = "en", limit: int = 3) ->
     """
     indexed = F.transform(_data(F.col("body")), lambda e, i: F.struct(i.cast("int").alias("pos"), e.alias("_e")))
     wanted = F.filter(indexed, lambda x: js.field_string(x["_e"], "language") == F.lit(language))
-    return pages.select("page_id", F.explode(F.slice(wanted, 1, limit)).alias("_x")).select(
-        "page_id", "_x.pos", "_x._e"
+    return pages.select("page_id", *carry, F.explode(F.slice(wanted, 1, limit)).alias("_x")).select(
+        "page_id", *carry, "_x.pos", "_x._e"
     )
 
 
@@ -54,13 +54,14 @@ def select_articles(pages: DataFrame, language: str = "en", limit: int = 3) -> D
     return _typed(selected_elements(pages, language, limit)).drop("_e")
 
 
-def publishable(pages: DataFrame, language: str = "en", limit: int = 3) -> DataFrame:
+def publishable(pages: DataFrame, language: str = "en", limit: int = 3, carry: tuple = ()) -> DataFrame:
     """Selected articles as topic messages: page_id, pos, key (null) and value,
     the article's own JSON object as UTF-8 bytes (fields and values as found)."""
-    rows = selected_elements(pages, language, limit)
+    rows = selected_elements(pages, language, limit, carry)
     return rows.select(
         "page_id",
         "pos",
+        *carry,
         F.lit(None).cast("binary").alias("key"),
         F.to_json(F.col("_e")).cast("binary").alias("value"),
     )
