@@ -85,13 +85,15 @@ def latest_per_key(archive: DataFrame) -> DataFrame:
 
 def parse_archive_articles(latest: DataFrame) -> DataFrame:
     """Article fields parsed from each payload, with object_key, publish_date,
-    the message ``timestamp`` and ``ts`` (the parsed publish time)."""
+    ``ts`` (the parsed publish time) and the message's version columns
+    (timestamp, partition, offset) where present."""
     fields = js.article_struct(js.parse(F.col("payload")))
-    parsed = latest.select("object_key", "publish_date", "timestamp", fields.alias("_a"))
+    version = [c for c in ("timestamp", "partition", "offset") if c in latest.columns]
+    parsed = latest.select("object_key", "publish_date", *version, fields.alias("_a"))
     return parsed.select(
         "object_key",
         "publish_date",
         parse_published_at(F.col("_a.published_at")).alias("ts"),
         *[F.col(f"_a.{name}").alias(name) for name in js.ARTICLE_FIELDS.fieldNames()],
-        "timestamp",
+        *version,
     )
