@@ -117,3 +117,34 @@ def holdout_features(spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_C
 
     train_counts = wd.word_label_pivot(wd.word_label_counts(train_kept, corpus.lemmas))
     return corpus.features(frequencies=train_counts, labelled=test)
+
+
+def word_counts_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Keep a stored word-frequency table current without recounting the archive.
+
+    The table starts as the counts over ``articles``. The new batch is the
+    archived stories from the topic whose object name ``articles`` does not
+    hold; their counts are added word by word. The batch is identified by a
+    fingerprint of its rows, so applying it again changes nothing.
+    """
+    from tidings.operators import ingest as ing
+    from tidings.plans import ingest as ingest_jobs
+    from tidings.plans.corpus import Corpus
+    from tidings.sources import archive as arc
+    from tidings.sources.counts_store import WordCountStore, batch_fingerprint
+    from tidings.sources.tables import read_resources, read_table
+
+    root = root or new_output_dir(spark, "word_counts")
+    store = WordCountStore(spark, root)
+    articles = read_table(spark, data_dir, "articles")
+    resources = read_resources(spark, data_dir)
+    store.merge(Corpus(articles, resources).word_frequencies, "base")
+
+    archive_path = f"{root}/archive"
+    arc.write_archive(ingest_jobs.archive_rows(spark, data_dir), archive_path)
+    latest = ing.latest_per_key(arc.read_archive(spark, archive_path))
+    new_latest = latest.join(articles.select("object_key"), "object_key", "left_anti")
+    batch = ing.parse_archive_articles(new_latest)
+    batch_id = batch_fingerprint(new_latest, ["object_key", "timestamp", "partition", "offset"])
+    store.merge(Corpus(batch, resources).word_frequencies, batch_id)
+    return store.current()

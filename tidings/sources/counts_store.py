@@ -1,0 +1,64 @@
+"""A stored word-frequency table that new batches of stories are added to.
+
+Each merge writes a new version of the table and records it, with the id of
+the batch it applied, in an append-only log. A batch id already in the log is
+skipped, so rerunning a merge never double counts. Readers always see the
+newest complete version.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+SCHEMA = "word string, negative long, positive long"
+LOG_SCHEMA = "version string, batch_id string, folder string"
+
+
+class WordCountStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
+        except Exception:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def applied(self, batch_id: str) -> bool:
+        return self._log().where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def current(self) -> DataFrame:
+        newest = self._log().orderBy(F.desc("version")).select("folder").first()
+        if newest is None:
+            return self.spark.createDataFrame([], SCHEMA)
+        return self.spark.read.schema(SCHEMA).parquet(newest["folder"])
+
+    def _publish(self, table: DataFrame, batch_id: str) -> None:
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        version = f"{stamp}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.root}/versions/version={version}"
+        table.select("word", "negative", "positive").write.mode("errorifexists").parquet(folder)
+        entry = self.spark.createDataFrame([(version, batch_id, folder)], LOG_SCHEMA)
+        entry.write.mode("append").parquet(f"{self.root}/_log")
+
+    def merge(self, batch_counts: DataFrame, batch_id: str) -> bool:
+        """Add a batch's (word, negative, positive) counts; False if already applied."""
+        if self.applied(batch_id):
+            return False
+        combined = self.current().unionByName(batch_counts.select("word", "negative", "positive"))
+        summed = combined.groupBy("word").agg(
+            F.sum("negative").cast("long").alias("negative"), F.sum("positive").cast("long").alias("positive")
+        )
+        self._publish(summed, batch_id)
+        return True
+
+
+def batch_fingerprint(rows: DataFrame, cols: list[str]) -> str:
+    """An order-independent id of a batch's content: the sum of row hashes."""
+    total = rows.agg(F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h"), F.count(F.lit(1)).alias("n")).first()
+    return f"{total['n']}-{total['h']}"
