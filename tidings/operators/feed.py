@@ -20,9 +20,10 @@ def _data(body):
 
 def article_elements(pages: DataFrame) -> DataFrame:
     """One row per data element: page_id, pos and the element as a variant."""
-    return pages.select("page_id", F.posexplode(_data(F.col("body"))).alias("pos", "_e")).withColumn(
-        "pos", F.col("pos").cast("int")
-    )
+    from tidings.operators.words import explode_with_position
+
+    rows = explode_with_position(pages, ["page_id"], _data(F.col("body")), "pos", "_e")
+    return rows.withColumn("pos", F.col("pos").cast("int"))
 
 
 def _typed(rows: DataFrame) -> DataFrame:
@@ -44,9 +45,8 @@ def selected_elements(pages: DataFrame, language: str = "en", limit: int = 3, ca
     """
     indexed = F.transform(_data(F.col("body")), lambda e, i: F.struct(i.cast("int").alias("pos"), e.alias("_e")))
     wanted = F.filter(indexed, lambda x: js.field_string(x["_e"], "language") == F.lit(language))
-    return pages.select("page_id", *carry, F.explode(F.slice(wanted, 1, limit)).alias("_x")).select(
-        "page_id", *carry, "_x.pos", "_x._e"
-    )
+    chosen = pages.select("page_id", *carry, F.explode_outer(F.slice(wanted, 1, limit)).alias("_x"))
+    return chosen.where(F.col("_x").isNotNull()).select("page_id", *carry, "_x.pos", "_x._e")
 
 
 def select_articles(pages: DataFrame, language: str = "en", limit: int = 3) -> DataFrame:

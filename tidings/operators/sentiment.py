@@ -44,7 +44,8 @@ def scored_tokens(df: DataFrame, keys: list[str], text_col: str, lexicon: DataFr
         F.slice(F.concat(F.array(F.lit(None).cast("string")), toks), 1, n).alias("prev"),
         F.slice(F.concat(F.array(F.lit(None).cast("string"), F.lit(None).cast("string")), toks), 1, n).alias("prev2"),
     )
-    triples = with_tokens.select(*keys, F.inline(context))
+    # inline_outer + a null filter: see words.explode_with_position.
+    triples = with_tokens.select(*keys, F.inline_outer(context)).where(F.col("tok").isNotNull())
 
     polar = lexicon.where(F.col("polarity").isNotNull()).select(
         F.col("word").alias("tok"), F.col("polarity").alias("_p")

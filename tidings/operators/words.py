@@ -25,9 +25,21 @@ def active_stop_words(stop_words: DataFrame, keep=KEEP_WORDS) -> DataFrame:
     return stop_words.where(~F.col("word").isin(*keep)).select(F.col("word").alias("token")).distinct()
 
 
+def explode_with_position(df: DataFrame, carry: list, array_col, pos: str, value: str) -> DataFrame:
+    """One row per array element with its index; empty or null arrays give no row.
+
+    Uses the outer generator plus a null filter: a plain ``posexplode`` makes
+    the optimizer infer ``size(array) > 0`` and push it below exchanges with
+    the whole array expression substituted, which recomputes an expensive
+    array (regex cleaning, JSON parsing) several times per row.
+    """
+    exploded = df.select(*carry, F.posexplode_outer(array_col).alias(pos, value))
+    return exploded.where(F.col(pos).isNotNull())
+
+
 def token_rows(articles: DataFrame, carry: list[str], tokens_col: str = "tokens") -> DataFrame:
     """One row per token: carried columns, ``tpos`` (index in the token list), ``token``."""
-    return articles.select(*carry, F.posexplode(tokens_col).alias("tpos", "token"))
+    return explode_with_position(articles, carry, tokens_col, "tpos", "token")
 
 
 def kept_token_rows(tokens: DataFrame, stop_words: DataFrame, keep=KEEP_WORDS) -> DataFrame:
@@ -108,6 +120,4 @@ def article_words(kept: DataFrame, weights: DataFrame) -> DataFrame:
 
 def word_rows(words: DataFrame, carry: list[str]) -> DataFrame:
     """One row per element of ``words``: carried columns, ``pos``, ``word``."""
-    return words.select(*carry, F.posexplode("words").alias("pos", "word")).withColumn(
-        "pos", F.col("pos").cast("int")
-    )
+    return explode_with_position(words, carry, "words", "pos", "word").withColumn("pos", F.col("pos").cast("int"))

@@ -26,6 +26,7 @@ from tidings.functions.times import parse_published_at
 from tidings.operators import features as feat
 from tidings.operators import sentiment as sent
 from tidings.operators import words as wd
+from tidings.operators.joins import broadcast_if_bounded
 from tidings.operators.lemmas import lemma_table
 from tidings.sources.tables import Resources
 
@@ -63,11 +64,21 @@ class Corpus:
         self.articles = articles
         self.resources = resources
         self.partitions = partitions
+        self._persisted: list[DataFrame] = []
+
+    def release(self) -> None:
+        """Drop the small tables this corpus persisted (vocabulary weights)."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     @cached_property
     def kept_articles(self) -> DataFrame:
         """Articles with text, hash-partitioned by object_key."""
-        prepared = prepare_articles(self.articles)
+        # The explicit key filter keeps every consumer's plan of this exchange
+        # identical (the join's inferred not-null filter is already here), so
+        # Spark shuffles the article text once and reuses it.
+        prepared = prepare_articles(self.articles).where(F.col("object_key").isNotNull())
         if self.partitions:
             return prepared.repartition(self.partitions, "object_key")
         return prepared.repartition("object_key")
@@ -108,7 +119,20 @@ class Corpus:
         return wd.word_label_pivot(self.word_label_counts)
 
     def weights(self, frequencies: DataFrame | None = None) -> DataFrame:
-        return wd.token_weights(self.lemmas, self.word_frequencies if frequencies is None else frequencies)
+        """(token, lemma, positive, negative): one row per distinct kept token.
+
+        The table is vocabulary-sized. It is materialized once and broadcast to
+        the occurrence join when its row count proves it small; otherwise the
+        join shuffles both sides by token.
+        """
+        key = "default" if frequencies is None else id(frequencies)
+        cache = self.__dict__.setdefault("_weights", {})
+        if key not in cache:
+            table = wd.token_weights(self.lemmas, self.word_frequencies if frequencies is None else frequencies)
+            side, handle = broadcast_if_bounded(table)
+            self._persisted.append(handle)
+            cache[key] = side
+        return cache[key]
 
     def article_words(self, frequencies: DataFrame | None = None) -> DataFrame:
         """object_key, words, positive_freq, negative_freq per article with words."""

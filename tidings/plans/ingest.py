@@ -147,7 +147,9 @@ def unknown_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
     msgs = _messages(spark, data_dir).select(F.col("value").cast("string").alias("payload"))
     objects = msgs.where(js.is_object(js.parse(F.col("payload"))))
-    keys = objects.select("payload", F.explode(F.array_distinct(js.top_level_keys(F.col("payload")))).alias("field"))
+    keys = objects.select(
+        "payload", F.explode_outer(F.array_distinct(js.top_level_keys(F.col("payload")))).alias("field")
+    ).where(F.col("field").isNotNull())
     unknown = keys.where(~F.col("field").isin(*ARTICLE_FIELD_NAMES))
     value = F.expr("get_json_object(payload, concat('$[\\'', field, '\\']'))")
     return unknown.groupBy("field").agg(
