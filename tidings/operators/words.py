@@ -49,12 +49,10 @@ def kept_token_rows(tokens: DataFrame, stop_words: DataFrame, keep=KEEP_WORDS) -
 
 def regroup_list(rows: DataFrame, key: str, order_col: str, value_col: str, out: str) -> DataFrame:
     """Rebuild a per-key list of ``value_col`` ordered by ``order_col``."""
-    return rows.groupBy(key).agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct(F.col(order_col).alias("o"), F.col(value_col).alias("v")))),
-            lambda x: x["v"],
-        ).alias(out)
-    )
+    ordered = F.sort_array(F.collect_list(F.struct(F.col(order_col).alias("o"), F.col(value_col).alias("v"))))
+    # Field access on an array of structs yields the array of that field and,
+    # unlike a lambda, is compiled by whole-stage code generation.
+    return rows.groupBy(key).agg(ordered.getField("v").alias(out))
 
 
 def with_empty_lists(keys: DataFrame, lists: DataFrame, key: str, out: str) -> DataFrame:
@@ -108,11 +106,9 @@ def article_words(kept: DataFrame, weights: DataFrame) -> DataFrame:
     Articles without kept tokens produce no row.
     """
     joined = kept.join(weights, "token", "inner")
+    ordered = F.sort_array(F.collect_list(F.struct(F.col("tpos").alias("o"), F.col("lemma").alias("v"))))
     return joined.groupBy("object_key").agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct(F.col("tpos").alias("o"), F.col("lemma").alias("v")))),
-            lambda x: x["v"],
-        ).alias("words"),
+        ordered.getField("v").alias("words"),
         F.sum("positive").cast("long").alias("positive_freq"),
         F.sum("negative").cast("long").alias("negative_freq"),
     )
