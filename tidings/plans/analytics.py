@@ -241,15 +241,10 @@ def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def bigram_counts_per_label(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
     """Adjacent non-empty word pairs per label, with at least ``min_count`` occurrences."""
     corpus = corpus_for(spark, data_dir)
-    words = corpus.article_words().join(corpus.sentiment.select("object_key", "label"), "object_key")
-    n = F.size("words")
-    pairs = F.arrays_zip(
-        F.slice(F.col("words"), 1, F.greatest(n - 1, F.lit(0))).alias("first"),
-        F.slice(F.col("words"), 2, F.greatest(n - 1, F.lit(0))).alias("second"),
-    )
-    rows = words.where(n >= 2).select("label", F.inline(pairs))
+    order = Window.partitionBy("object_key").orderBy("pos")
+    rows = corpus.word_rows.select("label", F.col("word").alias("first"), F.lead("word").over(order).alias("second"))
     return (
-        rows.where((F.col("first") != "") & (F.col("second") != ""))
+        rows.where(F.col("second").isNotNull() & (F.col("first") != "") & (F.col("second") != ""))
         .groupBy("first", "second", "label")
         .agg(F.count(F.lit(1)).cast("long").alias("n"))
         .where(F.col("n") >= min_count)

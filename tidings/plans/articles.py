@@ -62,8 +62,7 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept token lists with every token replaced by its noun lemma."""
     corpus = corpus_for(spark, data_dir)
-    rows = corpus.kept_tokens.join(corpus.lemmas, "token", "inner")
-    lists = wd.regroup_list(rows, "object_key", "tpos", "lemma", "words")
+    lists = wd.regroup_list(corpus.lemma_rows, "object_key", "tpos", "word", "words")
     return wd.with_empty_lists(corpus.kept_articles, lists, "object_key", "words")
 
 

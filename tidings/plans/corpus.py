@@ -18,7 +18,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.text import compose_text, has_text
@@ -60,14 +61,24 @@ def prepare_articles(articles: DataFrame) -> DataFrame:
 class Corpus:
     """Lazy stages of the article chain over one set of articles."""
 
-    def __init__(self, articles: DataFrame, resources: Resources, partitions: int | None = None):
+    def __init__(
+        self,
+        articles: DataFrame,
+        resources: Resources,
+        partitions: int | None = None,
+        persist_articles: bool = False,
+    ):
+        """``persist_articles`` keeps the prepared article table (memory, then
+        local disk) so that its consumers share one scan and one shuffle; use
+        it in jobs that call ``release`` when done, such as table writers."""
         self.articles = articles
         self.resources = resources
         self.partitions = partitions
+        self.persist_articles = persist_articles
         self._persisted: list[DataFrame] = []
 
     def release(self) -> None:
-        """Drop the small tables this corpus persisted (vocabulary weights)."""
+        """Drop what this corpus persisted (vocabulary weights, article table)."""
         for df in self._persisted:
             df.unpersist()
         self._persisted.clear()
@@ -80,8 +91,13 @@ class Corpus:
         # Spark shuffles the article text once and reuses it.
         prepared = prepare_articles(self.articles).where(F.col("object_key").isNotNull())
         if self.partitions:
-            return prepared.repartition(self.partitions, "object_key")
-        return prepared.repartition("object_key")
+            out = prepared.repartition(self.partitions, "object_key")
+        else:
+            out = prepared.repartition("object_key")
+        if self.persist_articles:
+            out = out.persist(StorageLevel.MEMORY_AND_DISK)
+            self._persisted.append(out)
+        return out
 
     @cached_property
     def scored_tokens(self) -> DataFrame:
@@ -138,12 +154,28 @@ class Corpus:
         """object_key, words, positive_freq, negative_freq per article with words."""
         return wd.article_words(self.kept_tokens, self.weights(frequencies))
 
+    @cached_property
+    def lemma_rows(self) -> DataFrame:
+        """Kept token occurrences with their lemma: object_key, label, tpos, word.
+
+        The lemma table is vocabulary-sized; it is broadcast after a row-count
+        check, so occurrence rows keep their object_key partitioning.
+        """
+        side, handle = broadcast_if_bounded(self.lemmas)
+        self._persisted.append(handle)
+        joined = self.kept_tokens.join(side, "token", "inner")
+        return joined.select("object_key", "label", "tpos", F.col("lemma").alias("word"))
+
     @cached_property
     def word_rows(self) -> DataFrame:
-        """One row per lemmatized word occurrence: object_key, pos, word, label."""
-        labels = self.sentiment.select("object_key", "label")
-        return wd.word_rows(self.article_words().join(labels, "object_key"), ["object_key", "label"]).select(
-            "object_key", "pos", "word", "label"
+        """One row per lemmatized word occurrence: object_key, pos, word, label.
+
+        ``pos`` is the index among the article's kept words; the window runs
+        within the object_key partitioning the rows already have.
+        """
+        order = Window.partitionBy("object_key").orderBy("tpos")
+        return self.lemma_rows.select(
+            "object_key", (F.row_number().over(order) - 1).cast("int").alias("pos"), "word", "label"
         )
 
     def content_groups(self, frequencies: DataFrame | None = None, labelled: DataFrame | None = None) -> DataFrame:

@@ -57,12 +57,25 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_for(spark, data_dir).features()
 
 
+def _write_features(spark: SparkSession, data_dir: str, write) -> None:
+    """Run ``write`` on the feature rows of a corpus that shares one scan and
+    shuffle of the article table among its stages, then release it."""
+    from tidings.plans.corpus import Corpus
+    from tidings.sources.tables import read_resources, read_table
+
+    corpus = Corpus(read_table(spark, data_dir, "articles"), read_resources(spark, data_dir), persist_articles=True)
+    try:
+        write(corpus.features())
+    finally:
+        corpus.release()
+
+
 def sentiment_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Compute the feature table over all archived articles, write it to
     ``target`` (a fresh folder under the shared folder by default) and return
     the written table."""
     target = target or new_output_dir(spark, "sentiment_features")
-    build_features(spark, data_dir).write.mode("errorifexists").parquet(target)
+    _write_features(spark, data_dir, lambda rows: rows.write.mode("errorifexists").parquet(target))
     return warehouse.read_parquet(spark, target, schemas.FEATURES)
 
 
@@ -72,7 +85,7 @@ def warehouse_append(
     """Append this run's feature rows to the warehouse table, with no run
     marker and no deduplication: after n runs every row is there n times."""
     target = target or new_output_dir(spark, "warehouse_features")
-    warehouse.append_table(build_features(spark, data_dir), target, fmt, options)
+    _write_features(spark, data_dir, lambda rows: warehouse.append_table(rows, target, fmt, options))
     return warehouse.read_parquet(spark, target, schemas.FEATURES)
 
 
@@ -96,8 +109,11 @@ def refresh_features(
     """
     day = _as_date(run_date)
     target = target or new_output_dir(spark, "feature_snapshots")
-    rows = build_features(spark, data_dir).select(F.lit(day).alias("run_date"), "*")
-    warehouse.replace_partition(rows, target, "run_date")
+    _write_features(
+        spark,
+        data_dir,
+        lambda rows: warehouse.replace_partition(rows.select(F.lit(day).alias("run_date"), "*"), target, "run_date"),
+    )
     snapshot = spark.read.parquet(target)
     return snapshot.where(F.col("run_date") == F.lit(day)).select(
         "run_date", *[f.name for f in schemas.FEATURES.fields]

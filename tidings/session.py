@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -25,6 +25,7 @@ DEFAULT_CONF = {
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -75,3 +76,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and return a
+    DataFrame reading it back.
+
+    For intermediate tables that feed several branches of one job: each
+    branch reads the stored rows instead of recomputing them, and a lost
+    executor costs a re-read, not a recomputation of the whole lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
