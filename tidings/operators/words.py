@@ -105,7 +105,11 @@ def article_words(kept: DataFrame, weights: DataFrame) -> DataFrame:
 
     Articles without kept tokens produce no row.
     """
-    joined = kept.join(weights, "token", "inner")
+    return group_article_words(kept.join(weights, "token", "inner"))
+
+
+def group_article_words(joined: DataFrame) -> DataFrame:
+    """Regroup occurrence rows carrying (tpos, lemma, positive, negative) per article."""
     ordered = F.sort_array(F.collect_list(F.struct(F.col("tpos").alias("o"), F.col("lemma").alias("v"))))
     return joined.groupBy("object_key").agg(
         ordered.getField("v").alias("words"),

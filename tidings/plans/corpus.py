@@ -27,7 +27,7 @@ from tidings.functions.times import parse_published_at
 from tidings.operators import features as feat
 from tidings.operators import sentiment as sent
 from tidings.operators import words as wd
-from tidings.operators.joins import broadcast_if_bounded
+from tidings.operators.joins import lookup_join
 from tidings.operators.lemmas import lemma_table
 from tidings.sources.tables import Resources
 
@@ -141,29 +141,33 @@ class Corpus:
         the occurrence join when its row count proves it small; otherwise the
         join shuffles both sides by token.
         """
+        return wd.token_weights(self.lemmas, self.word_frequencies if frequencies is None else frequencies)
+
+    def article_words(self, frequencies: DataFrame | None = None) -> DataFrame:
+        """object_key, words, positive_freq, negative_freq per article with words.
+
+        The occurrence rows meet the vocabulary-sized weights table through
+        ``lookup_join``: broadcast when its row count proves it small, a salted
+        shuffle join otherwise.
+        """
         key = "default" if frequencies is None else id(frequencies)
-        cache = self.__dict__.setdefault("_weights", {})
+        cache = self.__dict__.setdefault("_article_words", {})
         if key not in cache:
-            table = wd.token_weights(self.lemmas, self.word_frequencies if frequencies is None else frequencies)
-            side, handle = broadcast_if_bounded(table)
+            joined, handle = lookup_join(self.kept_tokens, self.weights(frequencies), "token", ["object_key", "tpos"])
             self._persisted.append(handle)
-            cache[key] = side
+            cache[key] = wd.group_article_words(joined)
         return cache[key]
 
-    def article_words(self, frequencies: DataFrame | None = None) -> DataFrame:
-        """object_key, words, positive_freq, negative_freq per article with words."""
-        return wd.article_words(self.kept_tokens, self.weights(frequencies))
-
     @cached_property
     def lemma_rows(self) -> DataFrame:
         """Kept token occurrences with their lemma: object_key, label, tpos, word.
 
         The lemma table is vocabulary-sized; it is broadcast after a row-count
-        check, so occurrence rows keep their object_key partitioning.
+        check (occurrence rows then keep their object_key partitioning), or
+        joined with salting above the bound.
         """
-        side, handle = broadcast_if_bounded(self.lemmas)
+        joined, handle = lookup_join(self.kept_tokens, self.lemmas, "token", ["object_key", "tpos"])
         self._persisted.append(handle)
-        joined = self.kept_tokens.join(side, "token", "inner")
         return joined.select("object_key", "label", "tpos", F.col("lemma").alias("word"))
 
     @cached_property
