@@ -68,9 +68,11 @@ class Corpus:
         partitions: int | None = None,
         persist_articles: bool = False,
     ):
-        """``persist_articles`` keeps the prepared article table (memory, then
-        local disk) so that its consumers share one scan and one shuffle; use
-        it in jobs that call ``release`` when done, such as table writers."""
+        """``persist_articles`` keeps the labelled article table and the kept
+        token rows (memory, then local disk; recomputed from lineage if an
+        executor is lost) so that the stages reading them share one scan, one
+        shuffle and one scoring pass; use it in jobs that call ``release`` when
+        done, such as table writers."""
         self.articles = articles
         self.resources = resources
         self.partitions = partitions
@@ -94,11 +96,15 @@ class Corpus:
             out = prepared.repartition(self.partitions, "object_key")
         else:
             out = prepared.repartition("object_key")
-        if self.persist_articles:
-            out = out.persist(StorageLevel.MEMORY_AND_DISK)
-            self._persisted.append(out)
         return out
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.persist_articles:
+            return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(kept)
+        return kept
+
     @cached_property
     def scored_tokens(self) -> DataFrame:
         return sent.scored_tokens(self.kept_articles, ["object_key"], "text", self.resources.lexicon)
@@ -107,7 +113,7 @@ class Corpus:
     def sentiment(self) -> DataFrame:
         """Kept articles with scored, polarity_sum, polarity and label."""
         sums = sent.polarity_sums(self.scored_tokens, ["object_key"])
-        return sent.attach_sentiment(self.kept_articles, "object_key", sums)
+        return self._keep(sent.attach_sentiment(self.kept_articles, "object_key", sums))
 
     @cached_property
     def tokens(self) -> DataFrame:
@@ -118,7 +124,7 @@ class Corpus:
     def kept_tokens(self) -> DataFrame:
         """Token occurrences without stop words: object_key, label, tpos, token."""
         rows = wd.token_rows(self.tokens, ["object_key", "label"])
-        return wd.kept_token_rows(rows, self.resources.stop_words)
+        return self._keep(wd.kept_token_rows(rows, self.resources.stop_words))
 
     @cached_property
     def lemmas(self) -> DataFrame:
