@@ -15,8 +15,8 @@ et al. 2011):
 
 Plan: the token array is turned into (token, previous, one before) triples in
 the row, exploded, and joined three times to the lexicon. The lexicon is a
-fixed-size resource, so the planner broadcasts it and all three joins run in
-one pipelined stage next to the scan. Only scored tokens survive the first
+fixed-size resource, so the planner broadcasts it (once, reused by the three
+joins) and all three joins run in one pipelined stage next to the scan. Only scored tokens survive the first
 (inner) join, so the aggregate that follows sees a small fraction of the text.
 """
 
@@ -47,20 +47,21 @@ def scored_tokens(df: DataFrame, keys: list[str], text_col: str, lexicon: DataFr
     # inline_outer + a null filter: see words.explode_with_position.
     triples = with_tokens.select(*keys, F.inline_outer(context)).where(F.col("tok").isNotNull())
 
-    polar = lexicon.where(F.col("polarity").isNotNull()).select(
-        F.col("word").alias("tok"), F.col("polarity").alias("_p")
+    # One projection of the lexicon serves all three lookups, so Spark
+    # broadcasts it once and reuses the exchange for each alias.
+    lex = lexicon.select("word", "polarity", "intensity", "negator")
+    word, prev, neg = lex.alias("w"), lex.alias("p"), lex.alias("n")
+    hits = (
+        triples.join(word, F.col("tok") == F.col("w.word"), "inner")
+        .where(F.col("w.polarity").isNotNull())
+        .join(prev, F.col("prev") == F.col("p.word"), "left")
+        .select(*keys, "tok", "prev", "prev2", F.col("w.polarity").alias("_p"), F.col("p.intensity").alias("_m"))
     )
-    intens = lexicon.where(F.col("intensity").isNotNull()).select(
-        F.col("word").alias("prev"), F.col("intensity").alias("_m")
-    )
-    negators = lexicon.where(F.col("negator")).select(
-        F.col("word").alias("_negtok"), F.lit(True).alias("_is_negator")
-    )
-
-    hits = triples.join(polar, "tok", "inner").join(intens, "prev", "left")
     intensified = F.col("_m").isNotNull()
     hits = hits.withColumn("_negtok", F.when(intensified, F.col("prev2")).otherwise(F.col("prev")))
-    hits = hits.join(negators, "_negtok", "left")
+    hits = hits.join(neg, F.col("_negtok") == F.col("n.word"), "left").select(
+        *[c for c in hits.columns], F.col("n.negator").alias("_is_negator")
+    )
 
     base = F.when(
         intensified,
