@@ -67,16 +67,28 @@ class Corpus:
         resources: Resources,
         partitions: int | None = None,
         persist_articles: bool = False,
+        labels: DataFrame | None = None,
+        drop_empty_tokens: bool = False,
+        keep_words: tuple = wd.KEEP_WORDS,
     ):
         """``persist_articles`` keeps the labelled article table and the kept
         token rows (memory, then local disk; recomputed from lineage if an
         executor is lost) so that the stages reading them share one scan, one
         shuffle and one scoring pass; use it in jobs that call ``release`` when
-        done, such as table writers."""
+        done, such as table writers.
+
+        ``labels`` (object_key, label) replaces the lexicon labels with another
+        labeller's; polarity then stays the lexicon's. ``drop_empty_tokens``
+        removes the empty tokens adjacent white space produces (kept by
+        default: they count as a word). ``keep_words`` are stop words that stay
+        ('not' by default, as it carries sentiment)."""
         self.articles = articles
         self.resources = resources
         self.partitions = partitions
         self.persist_articles = persist_articles
+        self.labels = labels
+        self.drop_empty_tokens = drop_empty_tokens
+        self.keep_words = tuple(keep_words)
         self._persisted: list[DataFrame] = []
 
     def release(self) -> None:
@@ -113,7 +125,13 @@ class Corpus:
     def sentiment(self) -> DataFrame:
         """Kept articles with scored, polarity_sum, polarity and label."""
         sums = sent.polarity_sums(self.scored_tokens, ["object_key"])
-        return self._keep(sent.attach_sentiment(self.kept_articles, "object_key", sums))
+        scored = sent.attach_sentiment(self.kept_articles, "object_key", sums)
+        if self.labels is not None:
+            given = self.labels.select("object_key", F.col("label").alias("_given"))
+            scored = scored.join(given, "object_key", "left").withColumn(
+                "label", F.coalesce(F.col("_given"), F.col("label"))
+            ).drop("_given")
+        return self._keep(scored)
 
     @cached_property
     def tokens(self) -> DataFrame:
@@ -124,7 +142,9 @@ class Corpus:
     def kept_tokens(self) -> DataFrame:
         """Token occurrences without stop words: object_key, label, tpos, token."""
         rows = wd.token_rows(self.tokens, ["object_key", "label"])
-        return self._keep(wd.kept_token_rows(rows, self.resources.stop_words))
+        if self.drop_empty_tokens:
+            rows = rows.where(F.col("token") != "")
+        return self._keep(wd.kept_token_rows(rows, self.resources.stop_words, self.keep_words))
 
     @cached_property
     def lemmas(self) -> DataFrame:
