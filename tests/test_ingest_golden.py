@@ -142,3 +142,31 @@ def test_upsert_prefers_newer_and_is_idempotent(spark):
     assert got == {"k1": "new", "k2": "keep", "k3": "insert"}
     again = upsert_articles(merged.withColumnRenamed("updated_at", "stored_at"), updates)
     assert {r.object_key: r.title for r in again.collect()} == got
+
+
+def test_sentiment_shift_on_update(spark, tmp_path):
+    from tests.golden import golden_articles, golden_resources
+    from tidings.plans import ingest as ingest_jobs
+
+    folder = str(tmp_path)
+    stored = golden_articles(spark, ids={"a1", "a2"}).withColumn("stored_at", F.lit(T0).cast("timestamp"))
+    stored.write.parquet(f"{folder}/articles.parquet")
+    res = golden_resources(spark)
+    res.lexicon.write.parquet(f"{folder}/lexicon.parquet")
+    res.stop_words.write.parquet(f"{folder}/stop_words.parquet")
+    res.nouns.write.parquet(f"{folder}/nouns.parquet")
+    res.noun_exceptions.write.parquet(f"{folder}/noun_exceptions.parquet")
+    # Made-up edits: a1 turns negative an hour after it was stored; a2 is
+    # resent unchanged but older than its stored copy, so it is no update.
+    a1 = {"uuid": "a1", "published_at": "2024-07-25T01:00:00.000000Z", "title": "Bad markets",
+          "description": "Banks fall", "snippet": "Very bad news", "language": "en", "source": "example.com"}
+    a2 = {"uuid": "a2", "published_at": "2024-07-25T02:00:00.000000Z", "title": "Bad storms",
+          "description": "The markets fall", "snippet": "Very bad", "language": "en", "source": "example.com"}
+    rows = [
+        (None, json.dumps(a1).encode(), "news-articles", 0, 1, T0 + dt.timedelta(hours=1), 0),
+        (None, json.dumps(a2).encode(), "news-articles", 0, 2, T0 - dt.timedelta(hours=1), 0),
+    ]
+    spark.createDataFrame(rows, schemas.TOPIC_MESSAGES).write.parquet(f"{folder}/topic_messages.parquet")
+    got = ingest_jobs.sentiment_shift_on_update(spark, folder).collect()
+    assert [(r.object_key[-7:-5], r.stored_label, r.updated_label) for r in got] == [("a1", "positive", "negative")]
+    assert got[0].polarity_change < 0

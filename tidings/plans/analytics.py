@@ -305,3 +305,13 @@ def emerging_terms(spark: SparkSession, data_dir: str, min_count: int = 20, fact
         F.when(F.col("mean_prev7") > 0, F.col("n_day") / F.col("mean_prev7")).alias("ratio"),
     )
 
+
+
+def daily_word_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publish day and non-empty word: occurrences in negative and in
+    positive articles, for word trend charts without rerunning the chain."""
+    rows = _dated_word_rows(spark, data_dir)
+    return rows.groupBy("day", "word").agg(
+        F.count(F.when(F.col("label") == "negative", 1)).cast("long").alias("negative"),
+        F.count(F.when(F.col("label") == "positive", 1)).cast("long").alias("positive"),
+    )

@@ -198,3 +198,31 @@ def article_table_upsert(spark: SparkSession, data_dir: str, target: str | None
 
 
 
+
+
+def sentiment_shift_on_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored stories whose newer version on the topic changes their sentiment.
+
+    A topic version updates a stored article when it has the same object name
+    and a later message time than the article's ``stored_at``. Both versions
+    are scored with the lexicon; rows are the updates whose label differs,
+    with both labels and the polarity change.
+    """
+    from tidings.plans.corpus import Corpus
+    from tidings.sources.tables import read_resources
+
+    articles = read_table(spark, data_dir, "articles")
+    resources = read_resources(spark, data_dir)
+    latest = ing.latest_per_key(archive_rows(spark, data_dir))
+    updates = ing.parse_archive_articles(latest)
+    stored = articles.select("object_key", "stored_at")
+    newer = updates.join(stored, "object_key").where(F.col("timestamp") > F.col("stored_at"))
+    keys = newer.select("object_key")
+    before = Corpus(articles.join(keys, "object_key", "left_semi"), resources).sentiment
+    after = Corpus(newer.drop("stored_at"), resources).sentiment
+    pairs = before.select("object_key", "source", F.col("label").alias("stored_label"), F.col("polarity").alias("_p0")).join(
+        after.select("object_key", F.col("label").alias("updated_label"), F.col("polarity").alias("_p1")), "object_key"
+    )
+    return pairs.where(F.col("stored_label") != F.col("updated_label")).select(
+        "object_key", "source", "stored_label", "updated_label", (F.col("_p1") - F.col("_p0")).alias("polarity_change")
+    )
