@@ -1,5 +1,4 @@
 -- Shared steps of the article chain, stated in DuckDB SQL.
-WITH
 art AS (
   SELECT *, title || ' ' || description || ' ' || snippet AS text,
     CASE WHEN regexp_full_match(published_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})')

@@ -1,5 +1,4 @@
 -- Shared steps of the ingest path, stated in DuckDB SQL.
-WITH
 msg AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages),
 decoded AS (
   SELECT *, CASE WHEN json_valid(payload) THEN payload END AS vj FROM (SELECT *, decode(value) AS payload FROM msg)

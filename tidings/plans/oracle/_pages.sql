@@ -1,5 +1,4 @@
 -- Shared steps over fetched feed pages, stated in DuckDB SQL.
-WITH
 pv AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS vj FROM feed_pages),
 po AS (SELECT *, CASE WHEN json_type(vj::JSON) = 'OBJECT' THEN vj END AS oj FROM pv),
 pd AS (SELECT *, CASE WHEN json_type(json_extract(oj, '$.data')) = 'ARRAY' THEN json_extract(oj, '$.data') END AS data FROM po),

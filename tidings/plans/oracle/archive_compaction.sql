@@ -1,2 +1,3 @@
--- archive_compaction (uses _messages)
+-- archive_compaction
+-- uses: _messages
 SELECT * FROM latest

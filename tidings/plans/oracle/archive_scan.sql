@@ -1,4 +1,5 @@
--- archive_scan (uses _messages)
+-- archive_scan
+-- uses: _messages
 SELECT l.object_key, l.publish_date, a.pts AS ts,
   json_extract_string(l.payload, '$.uuid') AS uuid, json_extract_string(l.payload, '$.title') AS title,
   json_extract_string(l.payload, '$.description') AS description, json_extract_string(l.payload, '$.snippet') AS snippet,

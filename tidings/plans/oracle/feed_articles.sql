@@ -1,2 +1,3 @@
--- feed_articles (uses _pages)
+-- feed_articles
+-- uses: _pages
 SELECT * FROM fa

@@ -1,2 +1,3 @@
--- latest_per_key (uses _messages)
+-- latest_per_key
+-- uses: _messages
 SELECT * FROM latest

@@ -1,4 +1,5 @@
--- page_error_report (uses _pages)
+-- page_error_report
+-- uses: _pages
 SELECT http_status, outcome, count(*)::BIGINT AS pages, sum(n)::BIGINT AS articles FROM (
   SELECT http_status,
     CASE WHEN oj IS NULL THEN 'malformed'

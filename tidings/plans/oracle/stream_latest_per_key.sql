@@ -1,2 +1,3 @@
--- stream_latest_per_key (uses _messages)
+-- stream_latest_per_key
+-- uses: _messages
 SELECT * FROM latest

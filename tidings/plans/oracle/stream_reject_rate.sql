@@ -1,4 +1,5 @@
--- stream_reject_rate (uses _messages)
+-- stream_reject_rate
+-- uses: _messages
 SELECT date_trunc('hour', "timestamp") AS window_start, count(*)::BIGINT AS messages,
   count(*) FILTER (WHERE reject_reason = 'null_value')::BIGINT AS null_value,
   count(*) FILTER (WHERE reject_reason = 'malformed')::BIGINT AS malformed,

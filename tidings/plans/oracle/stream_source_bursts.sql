@@ -1,4 +1,5 @@
--- stream_source_bursts (uses _messages)
+-- stream_source_bursts
+-- uses: _messages
 , ev AS (SELECT json_extract_string(oj, '$.source') AS source, "timestamp" FROM routed WHERE reject_reason IS NULL),
 marked AS (SELECT *, CASE WHEN lag("timestamp") OVER w IS NULL OR "timestamp" - lag("timestamp") OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS brk
            FROM ev WHERE source IS NOT NULL WINDOW w AS (PARTITION BY source ORDER BY "timestamp")),

@@ -1,4 +1,5 @@
--- topic_subscribe (uses _messages)
+-- topic_subscribe
+-- uses: _messages
 SELECT "partition", "offset", "timestamp",
   CASE WHEN reject_reason IS DISTINCT FROM 'malformed' AND reject_reason IS DISTINCT FROM 'null_value' THEN json_extract_string(oj, '$.uuid') END AS uuid,
   CASE WHEN reject_reason IS DISTINCT FROM 'malformed' AND reject_reason IS DISTINCT FROM 'null_value' THEN json_extract_string(oj, '$.title') END AS title,
