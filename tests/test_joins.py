@@ -18,3 +18,16 @@ def test_salted_and_broadcast_paths_agree(spark):
         assert sorted(tuple(r) for r in df.select("object_key", "tpos", "token", "lemma").collect()) == expected
     h1.unpersist()
     h2.unpersist()
+
+
+def test_global_rank_matches_a_sorted_list(spark):
+    from pyspark.sql import functions as F
+
+    from tidings.operators.ranking import global_rank
+
+    # Ties on the score are broken by the name, so the order is total.
+    rows = [(f"s{i:03d}", float((i * 37) % 11)) for i in range(300)]
+    df = spark.createDataFrame(rows, "source string, score double")
+    got = {r.source: r.rank for r in global_rank(df, [F.desc("score"), F.asc("source")], partitions=6).collect()}
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert got == {name: i + 1 for i, (name, _) in enumerate(expected)}

@@ -83,7 +83,7 @@ def source_sentiment_ranking(spark: SparkSession, data_dir: str, min_articles: i
         .agg(F.count(F.lit(1)).cast("long").alias("articles"), F.avg("polarity").alias("mean_polarity"))
         .where(F.col("articles") >= min_articles)
     )
-    return ranking.dense_sequence_rank(per_source, [F.desc("mean_polarity"), F.asc("source")]).select(
+    return ranking.global_rank(per_source, [F.desc("mean_polarity"), F.asc("source")]).select(
         "source", "articles", "mean_polarity", "rank"
     )
 
