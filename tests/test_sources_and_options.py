@@ -60,3 +60,18 @@ def test_drop_empty_tokens_and_keep_words(spark):
     strict = Corpus(golden_articles(spark), resources, keep_words=())
     assert kept.word_frequencies.where(F.col("word") == "not").count() == 1
     assert strict.word_frequencies.where(F.col("word") == "not").count() == 0
+
+
+def test_empty_inputs_give_zero_rows(spark, tmp_path):
+    from tidings import schemas
+    from tidings.operators import ingest as ing
+    from tidings.sources.archive import read_archive
+
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    assert read_article_objects(spark, str(empty), options=RAW_LOCAL_FS).count() == 0
+    assert read_archive(spark, str(empty)).count() == 0
+    no_articles = spark.createDataFrame([], schemas.ARTICLES)
+    assert Corpus(no_articles, golden_resources(spark)).features().count() == 0
+    no_messages = spark.createDataFrame([], schemas.TOPIC_MESSAGES)
+    assert ing.latest_per_key(ing.archive_rows(no_messages)).count() == 0
