@@ -315,3 +315,26 @@ def daily_word_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("label") == "negative", 1)).cast("long").alias("negative"),
         F.count(F.when(F.col("label") == "positive", 1)).cast("long").alias("positive"),
     )
+
+
+def source_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and publish month: how many of its articles carry each
+    category and that share of the month's articles, to watch editorial drift.
+
+    Over all archived articles with a source and a parseable publish time; an
+    article counts once per distinct non-null category.
+    """
+    articles = read_table(spark, data_dir, "articles")
+    ts = parse_published_at(F.col("published_at"))
+    dated = articles.where(F.col("source").isNotNull() & ts.isNotNull()).select(
+        "object_key", "source", "categories", F.trunc(utc_date(ts), "month").alias("month")
+    )
+    totals = dated.groupBy("source", "month").agg(F.count(F.lit(1)).alias("_total"))
+    per_category = (
+        _article_categories(dated)
+        .groupBy("source", "month", "category")
+        .agg(F.count(F.lit(1)).cast("long").alias("articles"))
+    )
+    return per_category.join(totals, ["source", "month"]).select(
+        "source", "month", "category", "articles", (F.col("articles") / F.col("_total")).alias("share")
+    )
