@@ -133,3 +133,31 @@ def test_keyed_versions_compaction_keeps_the_table(spark, sf001, split, tmp_path
     latest = ing.latest_per_key(batch_ingest.archive_rows(spark, sf001))
     got = store.current(spark)
     assert_matches(_rows(got), _rows(latest.select(*got.columns)))
+
+
+def test_continuous_ingest_processes_pages(spark, sf001, tmp_path):
+    import time
+
+    inbox, root = str(tmp_path / "pages"), str(tmp_path / "ingest")
+    os.makedirs(inbox)
+    read_table(spark, sf001, "feed_pages").coalesce(1).write.parquet(f"{inbox}/_tmp")
+    produced = [f for f in os.listdir(f"{inbox}/_tmp") if f.endswith(".parquet")][0]
+    os.rename(f"{inbox}/_tmp/{produced}", f"{inbox}/feed_pages-0.parquet")
+    pages = read_table_stream(spark, inbox, "feed_pages")
+    first, second = sing.start_ingest_stream(spark, pages, root, trigger="1 second")
+    try:
+        first.processAllAvailable()
+        deadline = time.time() + 120
+        expected = batch_ingest.feed_select(spark, sf001).count()
+        while time.time() < deadline:
+            second.processAllAvailable()
+            try:
+                if arc.read_archive(spark, f"{root}/archive").count() >= expected:
+                    break
+            except Exception:
+                pass
+            time.sleep(1)
+    finally:
+        first.stop()
+        second.stop()
+    assert arc.read_archive(spark, f"{root}/archive").count() == expected

@@ -25,7 +25,7 @@ from tidings.operators import feed as fd
 from tidings.operators import ingest as ing
 from tidings.session import new_output_dir
 from tidings.sources import archive as arc
-from tidings.streaming.common import read_table_stream, run_to_end, trigger_options
+from tidings.streaming.common import POLL_INTERVAL, read_table_stream, run_to_end, trigger_options
 
 TOPIC_NAME = "news-articles"
 # Offsets of the file stand-in for the topic: one block of slots per page.
@@ -103,21 +103,32 @@ def topic_to_archive(spark: SparkSession, data_dir: str, root: str | None = None
     return arc.read_archive(spark, f"{root}/archive")
 
 
-def ingest_stream(spark: SparkSession, data_dir: str, root: str | None = None, trigger: str = "availableNow") -> DataFrame:
-    """Feed pages to topic to archive as two chained streams; return the archive.
+def start_ingest_stream(
+    spark: SparkSession, pages: DataFrame, root: str, trigger: str | None = POLL_INTERVAL
+) -> tuple:
+    """Start both stages: pages -> topic folder -> archive.
 
-    With ``trigger="availableNow"`` each stage drains its input once (a
-    backfill); with ``"120 seconds"`` both keep running at the poll cadence.
+    Returns the two running queries (publish, archive). With the default
+    trigger they run every 120 seconds, the feed's poll cadence; the archive
+    stage watches the topic folder, so new messages flow through on its next
+    trigger.
     """
-    root = root or new_output_dir(spark, "ingest_stream")
     topic, archive = f"{root}/topic", f"{root}/archive"
-    pages = read_table_stream(spark, data_dir, "feed_pages")
     first = start_feed_to_topic(pages, topic, f"{root}/checkpoint-topic", trigger=trigger)
-    if trigger == "availableNow":
-        run_to_end(first)
     messages = spark.readStream.schema(schemas.TOPIC_MESSAGES).parquet(topic)
     second = start_topic_to_archive(messages, archive, f"{root}/checkpoint-archive", trigger=trigger)
-    if trigger != "availableNow":
-        return second
-    run_to_end(second)
-    return arc.read_archive(spark, archive).select("object_key", "payload", "status", "reject_reason", "publish_date")
+    return first, second
+
+
+def ingest_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Backfill: feed pages to topic to archive, each stage draining its input
+    once (``availableNow``), on checkpoints a continuous run can resume from;
+    return the archive."""
+    root = root or new_output_dir(spark, "ingest_stream")
+    pages = read_table_stream(spark, data_dir, "feed_pages")
+    run_to_end(start_feed_to_topic(pages, f"{root}/topic", f"{root}/checkpoint-topic"))
+    messages = spark.readStream.schema(schemas.TOPIC_MESSAGES).parquet(f"{root}/topic")
+    run_to_end(start_topic_to_archive(messages, f"{root}/archive", f"{root}/checkpoint-archive"))
+    return arc.read_archive(spark, f"{root}/archive").select(
+        "object_key", "payload", "status", "reject_reason", "publish_date"
+    )
