@@ -66,3 +66,11 @@ def test_feature_table_is_written_with_declared_schema(spark, sf001, tmp_path):
     assert out.where(F.size("feature") != 3).count() == 0
     articles = read_table(spark, sf001, "articles")
     assert out.count() == Corpus(articles, read_resources(spark, sf001)).features().count()
+
+
+def test_archive_round_trip_in_json_lines(spark, sf001, tmp_path):
+    rows = ingest.archive_rows(spark, sf001)
+    arc.write_archive(rows, str(tmp_path / "jsonl"), fmt="json")
+    back = arc.read_archive(spark, str(tmp_path / "jsonl"), fmt="json")
+    cols = back.columns
+    assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, map(tuple, rows.select(*cols).collect())))
