@@ -147,3 +147,39 @@ def test_clusters_are_nearest_centroid_assignments(spark, data_root):
     assert all(0 <= r.cluster < 8 and r.distance >= 0 for r in rows)
     if len(rows) >= 8:
         assert len({r.cluster for r in rows}) == 8
+
+
+def _two_theme_docs(spark, n=120, length=40, seed=3):
+    """Made-up articles drawn from two disjoint vocabularies."""
+    import random
+
+    rng = random.Random(seed)
+    themes = {0: [f"sea{i}" for i in range(15)], 1: [f"hill{i}" for i in range(15)]}
+    rows = [(f"d{i:03d}", i % 2, [rng.choice(themes[i % 2]) for _ in range(length)]) for i in range(n)]
+    return spark.createDataFrame(rows, "object_key string, theme int, words array<string>"), themes
+
+
+def test_topics_separate_two_themes(spark):
+    docs, _ = _two_theme_docs(spark)
+    topics = models.fit_topics(docs.select("object_key", "words"), k=2, max_iter=30)
+    rows = topics.join(docs.select("object_key", "theme"), "object_key").collect()
+    assert all(abs(sum(r.topic_mixture) - 1.0) < 1e-6 for r in rows)
+    by_theme = {}
+    for r in rows:
+        by_theme.setdefault(r.theme, []).append(r.top_topic)
+    majority = {t: max(set(v), key=v.count) for t, v in by_theme.items()}
+    assert majority[0] != majority[1]
+    agree = sum(1 for r in rows if r.top_topic == majority[r.theme]) / len(rows)
+    assert agree >= 0.9
+
+
+def test_word_vectors_place_theme_words_together(spark):
+    docs, themes = _two_theme_docs(spark, n=200)
+    vectors = {r.word: np.array(r.vector) for r in models.fit_word_vectors(docs.select("object_key", "words"), size=16, min_count=1).collect()}
+
+    def cos(a, b):
+        return float(a @ b / (np.linalg.norm(a) * np.linalg.norm(b)))
+
+    within = [cos(vectors[a], vectors[b]) for t in themes.values() for a in t for b in t if a < b]
+    across = [cos(vectors[a], vectors[b]) for a in themes[0] for b in themes[1]]
+    assert np.mean(within) > np.mean(across)
