@@ -140,13 +140,22 @@ def test_evaluation_auc_matches_pairwise_count(spark, data):
     assert ev["naive_bayes"].accuracy == pytest.approx(acc)
 
 
-def test_clusters_are_nearest_centroid_assignments(spark, data_root):
+def test_clusters_obey_nearest_centre_and_mean_laws(spark, data_root):
     data = os.path.join(data_root, "sf0.1")
-    rows = models.source_profile_clusters(spark, data, min_articles=50).collect()
-    assert len({r.source for r in rows}) == len(rows)
-    assert all(0 <= r.cluster < 8 and r.distance >= 0 for r in rows)
-    if len(rows) >= 8:
-        assert len({r.cluster for r in rows}) == 8
+    profiles = models.source_profiles(spark, data).persist()
+    rows = models.cluster_profiles(profiles, k=8).collect()
+    vec = {r.source: np.array([r[c] for c in models.PROFILE_COLUMNS]) for r in profiles.collect()}
+    assert len(rows) == len(vec) and len({r.source for r in rows}) == len(rows)
+    members = {}
+    for r in rows:
+        members.setdefault(r.cluster, []).append(vec[r.source])
+    if len(vec) >= 8:
+        assert len(members) == 8
+    centres = {c: np.mean(m, axis=0) for c, m in members.items()}
+    for r in rows:
+        d = {c: float(np.sum((vec[r.source] - centre) ** 2)) for c, centre in centres.items()}
+        assert d[r.cluster] <= min(d.values()) + 1e-9
+        assert abs(r.distance - d[r.cluster] ** 0.5) < 1e-6
 
 
 def _two_theme_docs(spark, n=120, length=40, seed=3):
