@@ -100,8 +100,13 @@ def label_of(polarity_sum: Column) -> Column:
 
 
 def attach_sentiment(df: DataFrame, key: str, sums: DataFrame) -> DataFrame:
-    """Left-join per-key sums so unscored rows survive with score 0 (positive)."""
-    joined = df.join(sums, key, "left")
+    """Left-join per-key sums so unscored rows survive with score 0 (positive).
+
+    The sums are one narrow row per key; a shuffled hash join builds its
+    per-partition hash table from them and streams the (wide) rows of ``df``
+    unsorted, where a sort-merge join would sort the article text.
+    """
+    joined = df.join(sums.hint("shuffle_hash"), key, "left")
     scored = F.coalesce(F.col("scored"), F.lit(0)).cast("int")
     total = F.coalesce(F.col("polarity_sum"), F.lit(Decimal(0)).cast(SUM_TYPE)).cast(SUM_TYPE)
     return (
