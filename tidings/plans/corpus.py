@@ -8,8 +8,10 @@
              -> count words per label -> per-article word lists and sums
              -> regroup by content -> feature rows
 
-Each stage is a lazy DataFrame built once and shared, so one action runs one
-optimized plan. Articles are hash-partitioned by ``object_key`` once, right
+Each stage is a lazy DataFrame built once and shared. The only extra actions
+materialize the vocabulary-sized tables (lemmas, token weights): their row
+count decides whether occurrence rows meet them by broadcast or by a salted
+shuffle join. Articles are hash-partitioned by ``object_key`` once, right
 after the scan; the per-article aggregates (sentiment sums, word lists) and the
 joins between them then reuse that partitioning instead of shuffling again.
 """
@@ -92,7 +94,8 @@ class Corpus:
         self._persisted: list[DataFrame] = []
 
     def release(self) -> None:
-        """Drop what this corpus persisted (vocabulary weights, article table)."""
+        """Drop what this corpus persisted: the vocabulary tables and, with
+        ``persist_articles``, the labelled articles and kept token rows."""
         for df in self._persisted:
             df.unpersist()
         self._persisted.clear()
@@ -100,9 +103,8 @@ class Corpus:
     @cached_property
     def kept_articles(self) -> DataFrame:
         """Articles with text, hash-partitioned by object_key."""
-        # The explicit key filter keeps every consumer's plan of this exchange
-        # identical (the join's inferred not-null filter is already here), so
-        # Spark shuffles the article text once and reuses it.
+        # The explicit key filter matches the not-null filter the joins below
+        # infer, so consumers that read the same columns share one exchange.
         prepared = prepare_articles(self.articles).where(F.col("object_key").isNotNull())
         if self.partitions:
             out = prepared.repartition(self.partitions, "object_key")
@@ -161,11 +163,9 @@ class Corpus:
         return wd.word_label_pivot(self.word_label_counts)
 
     def weights(self, frequencies: DataFrame | None = None) -> DataFrame:
-        """(token, lemma, positive, negative): one row per distinct kept token.
-
-        The table is vocabulary-sized. It is materialized once and broadcast to
-        the occurrence join when its row count proves it small; otherwise the
-        join shuffles both sides by token.
+        """(token, lemma, positive, negative): one row per distinct kept token,
+        with the counts of its lemma in ``frequencies`` (the corpus counts by
+        default). Vocabulary-sized; see ``article_words`` for how it is joined.
         """
         return wd.token_weights(self.lemmas, self.word_frequencies if frequencies is None else frequencies)
 
