@@ -67,3 +67,12 @@ def test_results_do_not_depend_on_partitioning(spark):
     many = Corpus(golden_articles(spark).repartition(7), resources, partitions=5)
     for a, b in ((one.word_frequencies, many.word_frequencies), (one.features(), many.features())):
         assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+
+
+def test_keyword_list_trims_all_white_space(spark):
+    from tidings.functions.text import keyword_list
+
+    rows = [("  Alpha ,\tbeta,,alpha , \n",), (None,), ("",), (" , ",), ("Gamma",)]
+    df = spark.createDataFrame(rows, "k string")
+    got = [r.kw for r in df.select(keyword_list(F.col("k")).alias("kw")).collect()]
+    assert got == [["alpha", "beta"], [], [], [], ["gamma"]]

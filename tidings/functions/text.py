@@ -53,3 +53,12 @@ def tokenize(clean: Column) -> Column:
 def sentiment_tokens(text: Column) -> Column:
     """Tokens scored by the sentiment lexicon, in text order, from raw text."""
     return F.regexp_extract_all(F.lower(text), F.lit(SENTIMENT_TOKEN), 0)
+
+
+def keyword_list(keywords: Column) -> Column:
+    """Distinct keywords of a comma-separated string: each piece trimmed of
+    white space and lower-cased, empty pieces dropped; null gives []."""
+    ws = f"[{WHITESPACE_CLASS}]*"
+    tidy = F.regexp_replace(F.lower(F.coalesce(keywords, F.lit(""))), f"{ws},{ws}", ",")
+    tidy = F.regexp_replace(tidy, f"^{ws}|{ws}$", "")
+    return F.array_distinct(F.array_remove(F.split(tidy, ","), ""))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidings.functions.text import keyword_list
 from tidings.functions.times import parse_published_at, utc_date, utc_hour
 from tidings.operators import ranking
 from tidings.operators import sentiment as sent
@@ -205,9 +206,10 @@ def keyword_sentiment(spark: SparkSession, data_dir: str, min_articles: int = 10
     """Article count and positive share per publisher keyword."""
     corpus = corpus_for(spark, data_dir)
     articles = read_table(spark, data_dir, "articles").select("object_key", "keywords")
-    pieces = F.transform(F.split(F.coalesce(F.col("keywords"), F.lit("")), ","), lambda k: F.lower(F.trim(k)))
-    keywords = F.array_distinct(F.filter(pieces, lambda k: k != F.lit("")))
-    per_article = articles.select("object_key", F.explode(keywords).alias("keyword"))
+    keywords = keyword_list(F.col("keywords"))
+    per_article = articles.select("object_key", F.explode_outer(keywords).alias("keyword")).where(
+        F.col("keyword").isNotNull()
+    )
     labelled = per_article.join(corpus.sentiment.select("object_key", "label"), "object_key")
     return (
         labelled.groupBy("keyword")
