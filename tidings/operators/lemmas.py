@@ -65,7 +65,7 @@ def lemma_table(tokens: DataFrame, nouns: DataFrame, noun_exceptions: DataFrame)
     others = F.when(
         F.col("_irregular").isNotNull(),
         F.transform(F.col("_irregular"), lambda lemma: _cand(1, lemma)),
-    ).otherwise(F.filter(by_rule, lambda c: c.isNotNull()))
+    ).otherwise(F.array_compact(by_rule))
     candidates = F.concat(F.array(_cand(0, w)), others)
 
     exploded = with_irregular.select("token", F.inline(candidates))
