@@ -15,18 +15,16 @@ from tidings.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {}
-    if not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
-        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="tidings-tests-")
     session = build_session(
         app_name="tidings-tests",
         master="local[4]",
         shuffle_partitions=8,
-        conf={**conf, "spark.sql.adaptive.coalescePartitions.parallelismFirst": "true"},
+        conf={"spark.sql.adaptive.coalescePartitions.parallelismFirst": "true"},
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(conf.get("spark.checkpoint.dir") or tempfile.mkdtemp())
+    # Jobs write to spark.checkpoint.dir; give the tests one only when unset.
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidings-tests-"))
     yield session
     session.stop()
 
