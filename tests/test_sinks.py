@@ -27,7 +27,12 @@ def test_refresh_replaces_only_its_date(spark, sf001, tmp_path):
     n = features.refresh_features(spark, sf001, run_date=d1, target=target).count()
     features.refresh_features(spark, sf001, run_date=d2, target=target)
     features.refresh_features(spark, sf001, run_date=d1, target=target)  # retry of the first date
-    per_date = {r.run_date: r["count"] for r in spark.read.parquet(target).groupBy("run_date").count().collect()}
+    from tidings import schemas
+    from tidings.sources import warehouse
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.FEATURES.fields)
+    visible = warehouse.read_snapshots(spark, target, schema)
+    per_date = {r.run_date: r["count"] for r in visible.groupBy("run_date").count().collect()}
     assert per_date == {d1: n, d2: n}
 
 

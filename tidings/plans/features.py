@@ -105,23 +105,18 @@ def refresh_features(
     spark: SparkSession, data_dir: str, run_date=None, target: str | None = None
 ) -> DataFrame:
     """Daily job: recompute features over the whole archive and publish them as
-    the ``run_date`` partition of a snapshot table.
+    the ``run_date`` snapshot of a snapshot table.
 
-    Only that partition is replaced, so other dates stay untouched and a retry
-    for the same date leaves exactly one copy. Returns the snapshot's rows for
-    ``run_date``.
+    Only that date's snapshot changes: a retry for the same date leaves exactly
+    one visible copy and other dates stay untouched. Returns the snapshot's
+    rows for ``run_date``.
     """
     day = _as_date(run_date)
     target = target or new_output_dir(spark, "feature_snapshots")
-    _write_features(
-        spark,
-        data_dir,
-        lambda rows: warehouse.replace_partition(rows.select(F.lit(day).alias("run_date"), "*"), target, "run_date"),
-    )
-    snapshot = spark.read.parquet(target)
-    return snapshot.where(F.col("run_date") == F.lit(day)).select(
-        "run_date", *[f.name for f in schemas.FEATURES.fields]
-    )
+    _write_features(spark, data_dir, lambda rows: warehouse.publish_snapshot(rows, target, day))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.FEATURES.fields)
+    snapshot = warehouse.read_snapshots(spark, target, schema, day)
+    return snapshot.select("run_date", *[f.name for f in schemas.FEATURES.fields])
 
 
 def holdout_features(spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_CUTOFF) -> DataFrame:

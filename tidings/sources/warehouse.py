@@ -9,6 +9,9 @@ not part of this package and are not exercised by its tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidings.sources.batchlog import BatchLog
 
 
 def append_table(df: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> None:
@@ -20,20 +23,24 @@ def append_table(df: DataFrame, target: str, fmt: str = "parquet", options: dict
         writer.option("table", target).save()
 
 
-def replace_partition(df: DataFrame, target: str, partition_col: str) -> None:
-    """Write ``df`` partitioned by ``partition_col``, replacing only the
-    partitions present in ``df`` (dynamic partition overwrite).
+def publish_snapshot(rows: DataFrame, root: str, run_date) -> None:
+    """Publish ``rows`` as the ``run_date`` snapshot of the table at ``root``.
 
-    Spark stages the new files and swaps whole partitions at commit, so a retry
-    after success or after a failed attempt leaves exactly one copy of each
-    rewritten partition and leaves every other partition untouched.
+    Each attempt writes a folder of its own and is then recorded in a commit
+    log; readers take the newest committed attempt per date. A retry after
+    success or after a failed attempt therefore leaves exactly one visible
+    copy of that date's rows, other dates stay untouched, and nothing is
+    overwritten or deleted.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(target)
-    )
+    BatchLog(root, key="run_date", key_type="date").write(rows, run_date)
+
+
+def read_snapshots(spark: SparkSession, root: str, schema: str, run_date=None) -> DataFrame:
+    """The visible rows of a snapshot table, optionally for one ``run_date``."""
+    rows = BatchLog(root, key="run_date", key_type="date").read(spark, schema).drop("attempt")
+    if run_date is not None:
+        rows = rows.where(F.col("run_date") == F.lit(run_date))
+    return rows
 
 
 def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
