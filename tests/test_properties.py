@@ -76,3 +76,30 @@ def test_keyword_list_trims_all_white_space(spark):
     df = spark.createDataFrame(rows, "k string")
     got = [r.kw for r in df.select(keyword_list(F.col("k")).alias("kw")).collect()]
     assert got == [["alpha", "beta"], [], [], [], ["gamma"]]
+
+
+def test_time_rules_ignore_the_session_zone(spark):
+    import datetime as dt
+
+    from tidings.functions.times import parse_published_at, utc_date, utc_hour
+
+    rows = [("2024-07-25T01:30:00.000000Z",), ("2024-07-24T23:30:00-04:00",), ("2024-07-25T01:30:00",), (None,)]
+    df = spark.createDataFrame(rows, "p string")
+    exprs = [
+        F.unix_micros(parse_published_at(F.col("p"))).alias("us"),
+        utc_date(parse_published_at(F.col("p"))).alias("day"),
+        utc_hour(parse_published_at(F.col("p"))).alias("hour"),
+    ]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append([tuple(r) for r in df.select(*exprs).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
+    expected_us = int(dt.datetime(2024, 7, 25, 1, 30, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    assert results[0][0] == (expected_us, dt.date(2024, 7, 25), 1)
+    assert results[0][1] == (expected_us + 2 * 3_600_000_000, dt.date(2024, 7, 25), 3)
+    assert results[0][2] == (None, None, None) and results[0][3] == (None, None, None)
