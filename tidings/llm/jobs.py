@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm import toxicity as toxic
+from tidings.llm.decontamination import find_benchmark
+from tidings.llm.mixing import mix_sources
 from tidings.llm.ngram_join import similar_documents
 
 HELD_OUT_FOLD = 2
@@ -37,3 +39,29 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
     return similar_documents(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report which documents hold ten consecutive words of a benchmark item."""
+    found = find_benchmark(_table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "benchmark"))
+    items = F.array_sort("matches.items")
+    return found.select(
+        "doc_id",
+        F.col("matches.n_words").alias("n_words"),
+        F.size("matches.hit_words").cast("long").alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
+        (F.size("matches.hit_words") > 0).alias("contaminated"),
+        F.size("matches.near_items").cast("long").alias("n_near_items"),
+    )
+
+
+# Target shares of text: the crawl's largest source counts for a tenth, the other
+# named ones for equal parts of the rest; unknown sources get one such part together.
+SOURCE_WEIGHTS = {"src0": 0.1} | {f"src{k}": 0.9 / 20 for k in range(1, 20)}
+REST_WEIGHT = 0.9 / 20
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat documents so that their sources meet ``SOURCE_WEIGHTS``, in shuffled order."""
+    return mix_sources(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, REST_WEIGHT)
