@@ -9,6 +9,7 @@ from tidings.llm import toxicity as toxic
 from tidings.llm.decontamination import find_benchmark
 from tidings.llm.mixing import mix_sources
 from tidings.llm.ngram_join import similar_documents
+from tidings.llm.sharding import shard_documents
 
 HELD_OUT_FOLD = 2
 
@@ -65,3 +66,20 @@ REST_WEIGHT = 0.9 / 20
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat documents so that their sources meet ``SOURCE_WEIGHTS``, in shuffled order."""
     return mix_sources(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, REST_WEIGHT)
+
+
+SHARDS = 8
+
+
+def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents into eight shards of near equal bytes."""
+    sharded = shard_documents(_table(spark, data_dir, "documents").select("doc_id", "text"), SHARDS)
+    return sharded.select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
+        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
