@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm import toxicity as toxic
 from tidings.llm.decontamination import find_benchmark
+from tidings.llm.language_id import fit_languages
 from tidings.llm.mixing import mix_sources
 from tidings.llm.ngram_join import similar_documents
 from tidings.llm.sharding import shard_documents
+from tidings.llm.token_counts import count_tokens, read_vocabulary
+from tidings.llm.url_rules import judge_urls
 
 HELD_OUT_FOLD = 2
 
@@ -83,3 +88,34 @@ def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by ``URL_RULES``."""
+    rows = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(("host", "path", "verdict"), r)]) for r in URL_RULES])
+    rules = spark.range(1).select(F.inline(rows))
+    return judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the language of every document with a model learned from three quarters of them."""
+    documents = _table(spark, data_dir, "documents")
+    model = fit_languages(documents.where(~_held_out()).select("doc_id", "text", "lang"))
+    found = documents.select("doc_id", _held_out().alias("held_out"), model.column(F.col("text")).alias("p"))
+    return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", "p.accepted")
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Count the greedy longest-match tokens of every document. The vocabulary file
+    defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
+    path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return count_tokens(_table(spark, data_dir, "documents").select("doc_id", "text"), read_vocabulary(path)).drop("text")
