@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidings.llm import toxicity as toxic
 from tidings.llm.decontamination import find_benchmark
+from tidings.llm.embedding_dedup import similar_vectors
 from tidings.llm.language_id import fit_languages
 from tidings.llm.mixing import mix_sources
 from tidings.llm.ngram_join import similar_documents
@@ -119,3 +120,8 @@ def count_document_tokens(spark: SparkSession, data_dir: str, vocabulary_file: s
     defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
     path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return count_tokens(_table(spark, data_dir, "documents").select("doc_id", "text"), read_vocabulary(path)).drop("text")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all embeddings with a cosine of 0.95 or more and keep one of each group."""
+    return similar_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))

@@ -12,7 +12,7 @@ and groups rest on true similarities only.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm.components import connected_components, local_components, stored
+from tidings.llm.grouping import BLOCK_ROWS, by_group, in_blocks
 from tidings.llm.text_blocks import mix64, text_blocks
 
 WORDS = 5
 SIMILARITY = 0.8
 TARGET_RECALL = 0.999
 LEVELS = 3  # sampled tokens that a path can have
-SMALL_BUCKET = 256
 SETS = "struct<set_id: long, n_shingles: int, sampled: array<int>, shingles: binary>"
 
 
@@ -96,36 +96,6 @@ def _sets_type() -> pa.StructType:
     )
 
 
-def by_group(
-    batches: Iterator[pa.RecordBatch], keys: list[str], work: Callable[[pa.Table], Iterator[pa.RecordBatch]]
-) -> Iterator[pa.RecordBatch]:
-    """Hand sorted batches to ``work`` as tables that never cut a group of ``keys``."""
-    held: list[pa.RecordBatch] = []
-
-    def last_start(batch: pa.RecordBatch) -> int:
-        at = 0
-        for key in keys:
-            values = batch.column(key).to_numpy(zero_copy_only=False)
-            at = max(at, int(np.flatnonzero(values != values[-1])[-1]) + 1 if np.any(values != values[-1]) else 0)
-        return at
-
-    def same(a: pa.RecordBatch, b: pa.RecordBatch) -> bool:
-        return all(a.column(k)[-1] == b.column(k)[0] for k in keys)
-
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        at = last_start(batch)
-        if at or (held and not same(held[-1], batch)):
-            done = held + ([batch.slice(0, at)] if at else [])
-            if done:
-                yield from work(pa.Table.from_batches(done).combine_chunks())
-            held = []
-        held.append(batch.slice(at))
-    if held:
-        yield from work(pa.Table.from_batches(held).combine_chunks())
-
-
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(-1, width)
 
@@ -200,17 +170,6 @@ def _exact_links(similarity: float):
     return lambda batches: by_group(batches, ["component", "low", "high"], links)
 
 
-def _in_blocks(rows: DataFrame, group: str, size: str, block_rows: int) -> DataFrame:
-    """Deal groups of any size into blocks and repeat each row for every pair of
-    blocks it is part of, so that no task holds more than two blocks."""
-    blocks = F.greatest(F.ceil(F.col(size) / block_rows), F.lit(1))
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64(F.lit(group), "set_id"), blocks))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    return dealt.withColumn("_other", other).withColumn("low", F.least("block", "_other")).withColumn(
-        "high", F.greatest("block", "_other")
-    ).drop("_other")
-
-
 def _candidates(sets: DataFrame, similarity: float, runs: int) -> DataFrame:
     """Links between sets that met in a bucket and whose sampled tokens agree."""
     samples = runs * LEVELS
@@ -227,12 +186,12 @@ def _candidates(sets: DataFrame, similarity: float, runs: int) -> DataFrame:
         sizes = rows.groupBy("bucket").agg(F.count("*").alias("rows")).where("rows > 1")
         rows = stored(rows.join(sizes, "bucket"), f"paths-{level}")
         # The last level keeps its large buckets; they are dealt out in blocks.
-        done = rows if level == LEVELS - 1 else rows.where(F.col("rows") <= SMALL_BUCKET)
+        done = rows if level == LEVELS - 1 else rows.where(F.col("rows") <= BLOCK_ROWS)
         done = done.select("set_id", "bucket", "rows")
         small = done if small is None else small.union(done)
-        rows = rows.where(F.col("rows") > SMALL_BUCKET).drop("rows")
-    dealt = _in_blocks(small, "bucket", "rows", SMALL_BUCKET)
-    bucket = F.when(F.col("rows") > SMALL_BUCKET, F.xxhash64("bucket", "low", "high")).otherwise(F.col("bucket"))
+        rows = rows.where(F.col("rows") > BLOCK_ROWS).drop("rows")
+    dealt = in_blocks(small, "bucket", "rows", "set_id")
+    bucket = F.when(F.col("rows") > BLOCK_ROWS, F.xxhash64("bucket", "low", "high")).otherwise(F.col("bucket"))
     dealt = dealt.select("set_id", bucket.alias("bucket")).join(sets.select("set_id", "sampled"), "set_id")
     # Five standard deviations below the expected agreement of a pair at the threshold.
     least = math.floor(samples * similarity - 5 * math.sqrt(samples * similarity * (1 - similarity)))
@@ -271,7 +230,7 @@ def similar_documents(
     sizes = near.groupBy("component").agg(F.count("*").alias("rows"))
     members = near.join(sizes, "component").withColumnRenamed("node", "set_id").join(classes, "set_id")
     full = every.alias("s").join(members.alias("c"), one_each).select("c.*", "shingles").dropDuplicates(["set_id"])
-    dealt = _in_blocks(full, "component", "rows", SMALL_BUCKET)
+    dealt = in_blocks(full, "component", "rows", "set_id")
     ordered = dealt.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high", "set_id")
     exact = stored(
         ordered.select("component", "low", "high", "block", "set_id", "copies", "shingles").mapInArrow(
