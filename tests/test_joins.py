@@ -1,23 +1,19 @@
-"""The lookup join gives the same rows whether it broadcasts or salts."""
+"""The lookup join spreads the hot key and equals a plain join."""
 
 from __future__ import annotations
 
 from tidings.operators.joins import lookup_join
 
 
-def test_salted_and_broadcast_paths_agree(spark):
+def test_lookup_join_equals_a_plain_join(spark):
     # One hot key ('') holds most rows, as the empty token does in real text.
     big_rows = [(f"a{i % 7}", i, "" if i % 3 else f"w{i % 11}") for i in range(600)]
     big = spark.createDataFrame(big_rows, "object_key string, tpos int, token string")
     small = spark.createDataFrame([("", "")] + [(f"w{i}", f"l{i}") for i in range(11)], "token string, lemma string")
-    broadcast, h1 = lookup_join(big, small, "token", ["object_key", "tpos"])
-    salted, h2 = lookup_join(big, small, "token", ["object_key", "tpos"], max_rows=0)
+    joined = lookup_join(big, small, "token", ["object_key", "tpos"])
     plain = big.join(small, "token")
     expected = sorted(tuple(r) for r in plain.select("object_key", "tpos", "token", "lemma").collect())
-    for df in (broadcast, salted):
-        assert sorted(tuple(r) for r in df.select("object_key", "tpos", "token", "lemma").collect()) == expected
-    h1.unpersist()
-    h2.unpersist()
+    assert sorted(tuple(r) for r in joined.select("object_key", "tpos", "token", "lemma").collect()) == expected
 
 
 def test_global_rank_matches_a_sorted_list(spark):

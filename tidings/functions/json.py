@@ -7,15 +7,24 @@ value, so an article can be re-encoded exactly as it arrived.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.schemas import ARTICLE_FIELDS
 
 
 def parse(text: Column) -> Column:
-    """A variant of the JSON text, or null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """A variant of the JSON text, or null when the text is not one valid JSON value.
+
+    The parser stops after the first value and would ignore what follows it, so
+    the text is also parsed inside a list and inside an object: text after the
+    value breaks one of them. Of a repeated field the last value counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    single = in_list.isNotNull() & in_object.isNotNull() & F.try_variant_get(in_list, "$[1]", "variant").isNull()
+    return F.when(single, F.try_parse_json(text))
 
 
 def is_object(variant: Column) -> Column:

@@ -1,68 +1,24 @@
-"""Join helpers: broadcast a side only after proving it is small, salt otherwise.
+"""Join occurrence rows to a vocabulary-sized lookup table.
 
-Spark broadcasts a side on its own when its estimated size is under
-``spark.sql.autoBroadcastJoinThreshold``; adaptive execution re-decides at run
-time from shuffle statistics. For tables whose size is only known after they
-are computed (the vocabulary of a corpus), ``lookup_join`` counts the
-materialized rows first: under the bound the table is broadcast; above it the
-join shuffles, with the large side salted so that a hot key (the empty token
-is the most frequent word) is spread over several tasks.
+The join is lazy: Spark picks broadcast or shuffle from the sizes it measures,
+and nothing is cached, so a later run over grown tables sees every word. The one
+key known to be hot, the empty token between adjacent white space, is spread
+over several tasks; other skew is left to adaptive execution.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About 60 bytes per vocabulary row: one million rows is a ~60 MB broadcast.
-MAX_BROADCAST_ROWS = 1_000_000
+HOT_KEY = ""
 SALT_BUCKETS = 16
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, DataFrame]:
-    """Persist ``df``, count it and return (join side, persisted handle).
-
-    The join side carries a broadcast hint when the count is at most
-    ``max_rows``. Unpersist the handle when the job is done.
-    """
-    side, handle, _ = _bounded(df, max_rows)
-    return side, handle
-
-
-def _bounded(df: DataFrame, max_rows: int):
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    small = kept.count() <= max_rows
-    return (F.broadcast(kept) if small else kept), kept, small
-
-
-def salted_join(
-    big: DataFrame, small: DataFrame, key: str, salt_of: list[str], how: str = "inner", buckets: int = SALT_BUCKETS
-) -> DataFrame:
-    """Equi-join on ``key`` with the big side split into ``buckets`` salts.
-
-    Each big row gets a salt from a hash of ``salt_of`` columns; the small side
-    is replicated once per salt. Rows of one hot key then land in ``buckets``
-    different tasks instead of one.
-    """
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*salt_of), F.lit(buckets)).cast("int"))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
-
-
-def lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    salt_of: list[str],
-    how: str = "inner",
-    max_rows: int = MAX_BROADCAST_ROWS,
-) -> tuple[DataFrame, DataFrame]:
-    """Join a large table to a lookup table of unknown size.
-
-    Returns (joined, persisted handle of the lookup table).
-    """
-    side, handle, small_enough = _bounded(small, max_rows)
-    if small_enough:
-        return big.join(side, key, how), handle
-    return salted_join(big, side, key, salt_of, how), handle
+def lookup_join(big: DataFrame, small: DataFrame, key: str, salt_of: list[str], buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Inner join on ``key``; rows of the hot key are dealt out by a hash of ``salt_of``."""
+    hot = F.col(key) == HOT_KEY
+    salt = F.when(hot, F.pmod(F.xxhash64(*salt_of), F.lit(buckets)).cast("int")).otherwise(0)
+    salts = F.when(hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    joined = big.withColumn("_salt", salt).join(small.withColumn("_salt", F.explode(salts)), [key, "_salt"])
+    return joined.drop("_salt")

@@ -99,17 +99,9 @@ def token_weights(lemmas: DataFrame, frequencies: DataFrame) -> DataFrame:
     )
 
 
-def article_words(kept: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per article: ``words`` (lemmas in text order) and the sums of their
-    corpus counts, ``positive_freq`` and ``negative_freq`` (repeats included).
-
-    Articles without kept tokens produce no row.
-    """
-    return group_article_words(kept.join(weights, "token", "inner"))
-
-
 def group_article_words(joined: DataFrame) -> DataFrame:
-    """Regroup occurrence rows carrying (tpos, lemma, positive, negative) per article."""
+    """Per article: ``words`` (lemmas in text order) and the sums of their corpus
+    counts, repeats included, from rows carrying (tpos, lemma, positive, negative)."""
     ordered = F.sort_array(F.collect_list(F.struct(F.col("tpos").alias("o"), F.col("lemma").alias("v"))))
     return joined.groupBy("object_key").agg(
         ordered.getField("v").alias("words"),

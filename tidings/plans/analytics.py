@@ -168,11 +168,12 @@ def negation_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per article label: scored, negated and intensified sentiment tokens."""
     corpus = corpus_for(spark, data_dir)
     labels = corpus.sentiment.select("object_key", "label")
-    tokens = corpus.scored_tokens.join(labels, "object_key")
+    # Labels whose articles have no scored word keep their row.
+    tokens = labels.join(corpus.scored_tokens.withColumn("_scored", F.lit(1)), "object_key", "left")
     return (
         tokens.groupBy("label")
         .agg(
-            F.count(F.lit(1)).cast("long").alias("scored_tokens"),
+            F.count("_scored").cast("long").alias("scored_tokens"),
             _count_if(F.col("negated")).alias("negated_tokens"),
             _count_if(F.col("intensified")).alias("intensified_tokens"),
         )

@@ -8,10 +8,8 @@
              -> count words per label -> per-article word lists and sums
              -> regroup by content -> feature rows
 
-Each stage is a lazy DataFrame built once and shared. The only extra actions
-materialize the vocabulary-sized tables (lemmas, token weights): their row
-count decides whether occurrence rows meet them by broadcast or by a salted
-shuffle join. Articles are hash-partitioned by ``object_key`` once, right
+Each stage is a lazy DataFrame built once and shared; building one starts no job
+and caches nothing. Articles are hash-partitioned by ``object_key`` once, right
 after the scan; the per-article aggregates (sentiment sums, word lists) and the
 joins between them then reuse that partitioning instead of shuffling again.
 """
@@ -94,8 +92,7 @@ class Corpus:
         self._persisted: list[DataFrame] = []
 
     def release(self) -> None:
-        """Drop what this corpus persisted: the vocabulary tables and, with
-        ``persist_articles``, the labelled articles and kept token rows."""
+        """Drop what ``persist_articles`` kept."""
         for df in self._persisted:
             df.unpersist()
         self._persisted.clear()
@@ -173,27 +170,14 @@ class Corpus:
         """object_key, words, positive_freq, negative_freq per article with words.
 
         The occurrence rows meet the vocabulary-sized weights table through
-        ``lookup_join``: broadcast when its row count proves it small, a salted
-        shuffle join otherwise.
+        ``lookup_join``.
         """
-        key = "default" if frequencies is None else id(frequencies)
-        cache = self.__dict__.setdefault("_article_words", {})
-        if key not in cache:
-            joined, handle = lookup_join(self.kept_tokens, self.weights(frequencies), "token", ["object_key", "tpos"])
-            self._persisted.append(handle)
-            cache[key] = wd.group_article_words(joined)
-        return cache[key]
+        return wd.group_article_words(lookup_join(self.kept_tokens, self.weights(frequencies), "token", ["object_key", "tpos"]))
 
     @cached_property
     def lemma_rows(self) -> DataFrame:
-        """Kept token occurrences with their lemma: object_key, label, tpos, word.
-
-        The lemma table is vocabulary-sized; it is broadcast after a row-count
-        check (occurrence rows then keep their object_key partitioning), or
-        joined with salting above the bound.
-        """
-        joined, handle = lookup_join(self.kept_tokens, self.lemmas, "token", ["object_key", "tpos"])
-        self._persisted.append(handle)
+        """Kept token occurrences with their lemma: object_key, label, tpos, word."""
+        joined = lookup_join(self.kept_tokens, self.lemmas, "token", ["object_key", "tpos"])
         return joined.select("object_key", "label", "tpos", F.col("lemma").alias("word"))
 
     @cached_property

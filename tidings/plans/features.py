@@ -137,8 +137,8 @@ def word_counts_merge(spark: SparkSession, data_dir: str, root: str | None = Non
 
     The table starts as the counts over ``articles``. The new batch is the
     archived stories from the topic whose object name ``articles`` does not
-    hold; their counts are added word by word. The batch is identified by a
-    fingerprint of its rows, so applying it again changes nothing.
+    hold and no earlier run has counted; their counts are added word by word.
+    So each story counts once, also when the topic grows between runs.
     """
     root = root or new_output_dir(spark, "word_counts")
     store = WordCountStore(spark, root)
@@ -149,8 +149,9 @@ def word_counts_merge(spark: SparkSession, data_dir: str, root: str | None = Non
     archive_path = f"{root}/archive"
     arc.write_archive(ingest_jobs.archive_rows(spark, data_dir), archive_path)
     latest = ing.latest_per_key(arc.read_archive(spark, archive_path))
-    new_latest = latest.join(articles.select("object_key"), "object_key", "left_anti")
+    counted = articles.select("object_key").unionByName(store.counted_keys())
+    new_latest = latest.join(counted, "object_key", "left_anti")
     batch = ing.parse_archive_articles(new_latest)
     batch_id = batch_fingerprint(new_latest, ["object_key", "timestamp", "partition", "offset"])
-    store.merge(Corpus(batch, resources).word_frequencies, batch_id)
+    store.merge(Corpus(batch, resources).word_frequencies, batch_id, new_latest)
     return store.current()

@@ -143,15 +143,12 @@ def unknown_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level message fields outside the article schema, with how many
     messages carry each and how many carry a non-null value."""
     msgs = _messages(spark, data_dir).select(F.col("value").cast("string").alias("payload"))
-    objects = msgs.where(js.is_object(js.parse(F.col("payload"))))
-    keys = objects.select(
-        "payload", F.explode_outer(F.array_distinct(js.top_level_keys(F.col("payload")))).alias("field")
-    ).where(F.col("field").isNotNull())
-    unknown = keys.where(~F.col("field").isin(*ARTICLE_FIELD_NAMES))
-    value = F.expr("get_json_object(payload, concat('$[\\'', field, '\\']'))")
-    return unknown.groupBy("field").agg(
+    objects = msgs.select(js.parse(F.col("payload")).alias("v")).where(js.is_object(F.col("v")))
+    fields = objects.lateralJoin(spark.tvf.variant_explode(F.col("v").outer()))
+    unknown = fields.where(~F.col("key").isin(*ARTICLE_FIELD_NAMES))
+    return unknown.groupBy(F.col("key").alias("field")).agg(
         F.count(F.lit(1)).cast("long").alias("messages"),
-        F.count(value).cast("long").alias("non_null"),
+        F.count(F.when(~F.is_variant_null("value"), 1)).cast("long").alias("non_null"),
     )
 
 

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.sources.tables import read_if_written
+
 SCHEMA = "word string, negative long, positive long"
 LOG_SCHEMA = "version string, batch_id string, folder string"
 
@@ -24,10 +26,15 @@ class WordCountStore:
         self.root = root.rstrip("/")
 
     def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
-        except Exception:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        log = read_if_written(self.spark, f"{self.root}/_log", LOG_SCHEMA)
+        return self.spark.createDataFrame([], LOG_SCHEMA) if log is None else log
+
+    def counted_keys(self) -> DataFrame:
+        """``object_key`` of the stories that committed merges have counted."""
+        keys = read_if_written(self.spark, f"{self.root}/keys", "object_key string, version string")
+        if keys is None:
+            return self.spark.createDataFrame([], "object_key string")
+        return keys.join(self._log(), "version", "left_semi").select("object_key")
 
     def applied(self, batch_id: str) -> bool:
         return self._log().where(F.col("batch_id") == batch_id).limit(1).count() > 0
@@ -38,23 +45,27 @@ class WordCountStore:
             return self.spark.createDataFrame([], SCHEMA)
         return self.spark.read.schema(SCHEMA).parquet(newest["folder"])
 
-    def _publish(self, table: DataFrame, batch_id: str) -> None:
+    def _publish(self, table: DataFrame, batch_id: str, keys: DataFrame | None) -> None:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         version = f"{stamp}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.root}/versions/version={version}"
         table.select("word", "negative", "positive").write.mode("errorifexists").parquet(folder)
+        if keys is not None:
+            keys.select("object_key").write.mode("errorifexists").parquet(f"{self.root}/keys/version={version}")
         entry = self.spark.createDataFrame([(version, batch_id, folder)], LOG_SCHEMA)
         entry.write.mode("append").parquet(f"{self.root}/_log")
 
-    def merge(self, batch_counts: DataFrame, batch_id: str) -> bool:
-        """Add a batch's (word, negative, positive) counts; False if already applied."""
+    def merge(self, batch_counts: DataFrame, batch_id: str, keys: DataFrame | None = None) -> bool:
+        """Add a batch's (word, negative, positive) counts; False if already applied.
+
+        ``keys`` (object_key) names the batch's stories for ``counted_keys``."""
         if self.applied(batch_id):
             return False
         combined = self.current().unionByName(batch_counts.select("word", "negative", "positive"))
         summed = combined.groupBy("word").agg(
             F.sum("negative").cast("long").alias("negative"), F.sum("positive").cast("long").alias("positive")
         )
-        self._publish(summed, batch_id)
+        self._publish(summed, batch_id, keys)
         return True
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidings import schemas
@@ -15,6 +16,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet.
+
+    Any other problem, such as storage that cannot be reached, raises: it must
+    never pass for an empty table.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 @dataclass(frozen=True)
 class Resources:
     """The language resources the text jobs need.

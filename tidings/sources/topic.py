@@ -38,12 +38,13 @@ def read_topic_stream(
     """The topic as a streaming DataFrame with the Kafka source's columns.
 
     For Kafka, ``source`` is the topic name and reading starts at the earliest
-    offset unless the checkpoint says otherwise. For the file stand-in,
+    offset unless the checkpoint says otherwise; messages that the broker lost
+    before they were read fail the stream. For the file stand-in,
     ``source`` is a folder (or file) of Parquet messages read with the declared
     message schema.
     """
     if fmt == "kafka":
-        opts = {"subscribe": source, "startingOffsets": "earliest", "failOnDataLoss": "false"}
+        opts = {"subscribe": source, "startingOffsets": "earliest", "failOnDataLoss": "true"}
         opts.update(options or {})
         return spark.readStream.format("kafka").options(**opts).load()
     reader = spark.readStream.schema(schemas.TOPIC_MESSAGES)

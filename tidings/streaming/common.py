@@ -25,13 +25,13 @@ def read_table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` from ``folder``.
 
-    Files named ``{name}.parquet`` or ``{name}-*.parquet`` are picked up as
-    they appear; the schema is declared, never inferred.
+    Files or folders of files named ``{name}.parquet`` or ``{name}-*.parquet``
+    are picked up as they appear; the schema is declared, never inferred.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name},{name}-*}}.parquet")
 
 
 def run_to_end(query) -> None:

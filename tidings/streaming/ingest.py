@@ -28,8 +28,9 @@ from tidings.sources import archive as arc
 from tidings.streaming.common import POLL_INTERVAL, read_table_stream, run_to_end, trigger_options
 
 TOPIC_NAME = "news-articles"
-# Offsets of the file stand-in for the topic: one block of slots per page.
-OFFSET_SLOTS_PER_PAGE = 1000
+# Offsets of the file stand-in for the topic: the low bits number a page's
+# articles. No page of at most 2 GB can hold more than they count.
+ARTICLE_BITS = 28
 
 
 def topic_stand_in_columns(messages: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def topic_stand_in_columns(messages: DataFrame) -> DataFrame:
         "value",
         F.lit(TOPIC_NAME).alias("topic"),
         F.lit(0).alias("partition"),
-        (F.col("page_id") * F.lit(OFFSET_SLOTS_PER_PAGE) + F.col("pos")).cast("long").alias("offset"),
+        (F.shiftleft(F.col("page_id").cast("long"), ARTICLE_BITS) + F.col("pos")).alias("offset"),
         F.col("fetched_at").alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

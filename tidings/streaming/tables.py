@@ -26,6 +26,7 @@ from tidings.plans.corpus import Corpus, with_text
 from tidings.session import new_output_dir
 from tidings.sources.batchlog import BatchLog
 from tidings.sources.tables import Resources, read_resources
+from tidings.sources.tables import read_if_written
 from tidings.streaming.common import read_table_stream, run_to_end, trigger_options
 
 VERSION = ["timestamp", "partition", "offset"]
@@ -49,9 +50,8 @@ class KeyedVersions:
 
     def _base(self, spark: SparkSession, before_batch: int | None):
         """(rows of the newest usable base snapshot, last batch it covers) or (None, -1)."""
-        try:
-            bases = spark.read.schema("upto long, folder string").parquet(f"{self.root}/_bases")
-        except Exception:
+        bases = read_if_written(spark, f"{self.root}/_bases", "upto long, folder string")
+        if bases is None:
             return None, -1
         if before_batch is not None:
             bases = bases.where(F.col("upto") < F.lit(before_batch))
@@ -123,7 +123,8 @@ def start_latest_per_key(
     store = KeyedVersions(f"{root}/table", LATEST_SCHEMA, compact_every)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        store.apply(_batch_latest(batch), batch_id)
+        _, new = store.apply(_batch_latest(batch), batch_id)
+        new.unpersist()
 
     return _start(messages, each, root, trigger)
 
