@@ -31,9 +31,8 @@ def _held_out():
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxic.ToxicityModel:
     """Fit the toxicity model on the labelled documents outside the held-out quarter."""
-    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    documents = _table(spark, data_dir, "documents").where(~_held_out()).select("doc_id", "text")
-    return toxic.fit_toxicity(documents.join(labels, "doc_id"))
+    labels = _table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", F.col("toxic").alias("label"))
+    return toxic.fit_toxicity(_table(spark, data_dir, "documents"), labels)
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

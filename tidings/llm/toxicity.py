@@ -155,22 +155,22 @@ def _key_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
-    """Learn a model from rows ``(doc_id, text, label)``.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
+    """Learn a model from ``docs(doc_id, text)`` and ``labels(doc_id, label)``.
 
-    At most ``max_rows`` rows, picked by a hash of ``doc_id``, are used: half
-    for the lexicon, a third for the trees and a sixth for the calibration. Rows
-    without a label are left out. Without rows of both labels the model scores
+    At most ``max_rows`` labels, picked by a hash of ``doc_id``, are used: half
+    for the lexicon, a third for the trees and a sixth for the calibration. Labels
+    other than 0 and 1 are left out. Without rows of both labels the model scores
     every text 0.
     """
     order = F.xxhash64(F.lit("toxicity"), "doc_id")
-    chosen = labelled.where("label in (0, 1)").select("doc_id", "label", order.alias("order")).orderBy("order").limit(max_rows)
-    # At most max_rows small rows, so their broadcast is bounded.
-    picked = F.broadcast(chosen.select("doc_id", "order").distinct())
-    sample = labelled.where("label in (0, 1)").join(picked, "doc_id").withColumn("part", F.pmod(F.col("order"), F.lit(6)))
+    usable = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"), order.alias("order"))
+    # At most max_rows small rows, so their broadcast is bounded and no text is shuffled.
+    picked = F.broadcast(usable.orderBy("order", "label").limit(max_rows))
+    sample = docs.select("doc_id", "text").join(picked, "doc_id").withColumn("part", F.pmod(F.col("order"), F.lit(6)))
     counts = (
         sample.where("part < 3")
-        .select("text", F.col("label").cast("int").alias("label"))
+        .select("text", "label")
         .mapInArrow(_key_counts, "key long, toxic long, clean long")
         .groupBy("key")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -193,7 +193,7 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Toxi
 
     rest = (
         sample.where("part >= 3")
-        .select("text", F.col("part").cast("int").alias("part"), F.col("label").cast("int").alias("label"))
+        .select("text", F.col("part").cast("int").alias("part"), "label")
         .mapInArrow(rows_of_features, "part int, label int, features array<double>")
         .toPandas()
     )
