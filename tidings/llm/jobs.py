@@ -13,6 +13,7 @@ from tidings.llm.embedding_dedup import similar_vectors
 from tidings.llm.language_id import fit_languages
 from tidings.llm.mixing import mix_sources
 from tidings.llm.ngram_join import similar_documents
+from tidings.llm.repeated_text import remove_repeats
 from tidings.llm.sharding import shard_documents
 from tidings.llm.token_counts import count_tokens, read_vocabulary
 from tidings.llm.url_rules import judge_urls
@@ -124,3 +125,16 @@ def count_document_tokens(spark: SparkSession, data_dir: str, vocabulary_file: s
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link all embeddings with a cosine of 0.95 or more and keep one of each group."""
     return similar_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 400-byte string that occurs more than once in the documents."""
+    cleaned = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
+    return cleaned.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
