@@ -23,8 +23,9 @@ from tidings.llm.grouping import by_group, in_blocks
 
 SIMILARITY = 0.95
 CODES = 9  # independent codes: a pair at 0.95 misses one with chance 0.28, all with 1 in 100,000
-DIRECTIONS = 1024  # unit vectors in each half of a code
-BOUND = 4.0  # standard deviations of a random inner product
+DIRECTIONS = 1024  # most unit vectors in each half of a code
+FILTERS = 12  # of a vector in each code, on average
+CAP = 0.5  # least cosine between a vector and its filters, up to 64 dimensions
 SLACK = 0.02  # by which vectors rounded to bytes may seem less alike
 SMALL_GROUP = 16
 
@@ -36,9 +37,15 @@ class ProductCode:
         draw = np.random.default_rng([seed, width])
         padded = width + width % 2
         self.rotation = np.linalg.qr(draw.normal(size=(padded, padded)))[0][:width]
-        halves = draw.normal(size=(2, padded // 2, DIRECTIONS))
+        # In more dimensions random vectors are less alike, so caps grow; in fewer
+        # dimensions fewer caps cover the sphere as densely.
+        cap = min(CAP, 8 * CAP / np.sqrt(padded))
+        random = draw.normal(size=200_000)
+        inside = (random / np.sqrt(random**2 + draw.chisquare(padded - 1, size=200_000)) >= cap).mean()
+        directions = int(min(DIRECTIONS, np.ceil(np.sqrt(FILTERS / max(inside, 1e-9)))))
+        halves = draw.normal(size=(2, padded // 2, directions))
         self.halves = halves / np.linalg.norm(halves, axis=1, keepdims=True)
-        self.bound = BOUND * np.sqrt(2 / padded)
+        self.bound = cap * np.sqrt(2)
         self.base = seed * DIRECTIONS**2
 
     def filters(self, vectors: np.ndarray) -> list[np.ndarray]:
