@@ -220,9 +220,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         texts.mapInArrow(_runs(length), "row long, first int, starts int, anchor int, gram long, whole long"), "text-runs"
     )
     one = F.min(F.struct("row", "first", "starts", "anchor")).alias("one")
-    kinds = stored(runs.groupBy("gram", "whole").agg(F.count("*").alias("n"), one), "run-kinds")
+    kinds = stored(runs.groupBy("whole").agg(F.min("gram").alias("gram"), F.count("*").alias("n"), one), "run-kinds")
     # Runs that occur elsewhere from end to end need no closer look.
-    copied = runs.join(kinds.where("n > 1").select("gram", "whole"), ["gram", "whole"]).select(
+    copied = runs.join(kinds.where("n > 1").select("whole"), "whole").select(
         "row", F.col("first").alias("begin"), (F.col("first") + F.col("starts") + (length - 1)).alias("end")
     )
     # Others may in part, if their anchor does. One of each kind is compared.
