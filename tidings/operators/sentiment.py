@@ -34,8 +34,14 @@ SCORE_TYPE = "decimal(12,6)"
 NEGATION_FACTOR = Decimal("-0.5")
 
 
-def scored_tokens(df: DataFrame, keys: list[str], text_col: str, lexicon: DataFrame) -> DataFrame:
-    """One row per scored token of ``text_col``: keys, score, negated, intensified."""
+def scored_tokens(
+    df: DataFrame, keys: list[str], text_col: str, lexicon: DataFrame, release: str | None = None
+) -> DataFrame:
+    """One row per scored token of ``text_col``: keys, score, negated, intensified.
+
+    ``release`` names a column of ``keys`` and ``lexicon``: a text then meets only
+    the lexicon rows of its own release.
+    """
     toks = F.col("_toks")
     n = F.size(toks)
     with_tokens = df.select(*keys, sentiment_tokens(F.col(text_col)).alias("_toks"))
@@ -49,17 +55,23 @@ def scored_tokens(df: DataFrame, keys: list[str], text_col: str, lexicon: DataFr
 
     # One projection of the lexicon serves all three lookups, so Spark
     # broadcasts it once and reuses the exchange for each alias.
-    lex = lexicon.select("word", "polarity", "intensity", "negator")
+    version = [F.col(release).alias("_release")] if release else []
+    lex = lexicon.select("word", "polarity", "intensity", "negator", *version)
     word, prev, neg = lex.alias("w"), lex.alias("p"), lex.alias("n")
+
+    def matches(token: str, side: str) -> Column:
+        same_word = F.col(token) == F.col(f"{side}.word")
+        return same_word & (F.col(release) == F.col(f"{side}._release")) if release else same_word
+
     hits = (
-        triples.join(word, F.col("tok") == F.col("w.word"), "inner")
+        triples.join(word, matches("tok", "w"), "inner")
         .where(F.col("w.polarity").isNotNull())
-        .join(prev, F.col("prev") == F.col("p.word"), "left")
+        .join(prev, matches("prev", "p"), "left")
         .select(*keys, "tok", "prev", "prev2", F.col("w.polarity").alias("_p"), F.col("p.intensity").alias("_m"))
     )
     intensified = F.col("_m").isNotNull()
     hits = hits.withColumn("_negtok", F.when(intensified, F.col("prev2")).otherwise(F.col("prev")))
-    hits = hits.join(neg, F.col("_negtok") == F.col("n.word"), "left").select(
+    hits = hits.join(neg, matches("_negtok", "n"), "left").select(
         *[c for c in hits.columns], F.col("n.negator").alias("_is_negator")
     )
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidings.functions.text import keyword_list
+from tidings.functions.text import has_text, keyword_list
 from tidings.functions.times import parse_published_at, utc_date, utc_hour
 from tidings.operators import ranking
 from tidings.operators import sentiment as sent
 from tidings.plans.articles import corpus_for
+from tidings.plans.corpus import with_text
 from tidings.sources.tables import read_resources, read_table
 
 
@@ -341,3 +342,53 @@ def source_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_category.join(totals, ["source", "month"]).select(
         "source", "month", "category", "articles", (F.col("articles") / F.col("_total")).alias("share")
     )
+
+
+def lexicon_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article's sentiment under the lexicon release in force when it was
+    stored and under the newest release, and whether its label changes.
+
+    Articles stored before the first release have only the newest values.
+    """
+    releases = read_table(spark, data_dir, "lexicon_releases")
+    # One row: the release dates, a handful per year.
+    dates = releases.agg(F.collect_set("released_on").alias("_dates"))
+    stored_on = utc_date(F.col("stored_at"))
+    articles = (
+        with_text(read_table(spark, data_dir, "articles"))
+        .where(has_text(F.col("text")))
+        .join(F.broadcast(dates))
+        .select(
+            "object_key",
+            "text",
+            F.array_max(F.filter("_dates", lambda d: d <= stored_on)).alias("released_on"),
+            F.array_max("_dates").alias("_newest"),
+        )
+    )
+    both = F.array_distinct(F.array_compact(F.array("released_on", "_newest")))
+    texts = articles.select("object_key", "text", F.explode(both).alias("release"))
+    keys = ["object_key", "release"]
+    sums = sent.polarity_sums(sent.scored_tokens(texts, keys, "text", releases.withColumnRenamed("released_on", "release"), "release"), keys)
+    # At most two releases per article.
+    per_article = sums.groupBy("object_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("release", F.struct("scored", "polarity_sum")))).alias("_sums")
+    )
+    joined = articles.drop("text").join(per_article, "object_key", "left")
+
+    def under(release: str):
+        found = F.try_element_at("_sums", F.col(release))
+        polarity = sent.polarity_of(F.coalesce(found["scored"], F.lit(0)), found["polarity_sum"])
+        known = F.col(release).isNotNull()
+        return F.when(known, polarity), F.when(known, sent.label_of(found["polarity_sum"]))
+
+    polarity, label = under("released_on")
+    newest_polarity, newest_label = under("_newest")
+    return joined.select(
+        "object_key",
+        "released_on",
+        polarity.alias("polarity"),
+        label.alias("label"),
+        newest_polarity.alias("newest_polarity"),
+        newest_label.alias("newest_label"),
+        (label != newest_label).alias("changed"),
+    )

@@ -83,10 +83,31 @@ LEXICON = StructType(
         _s("negator", BooleanType()),
     ]
 )
+# The lexicon as it stood at each release.
+LEXICON_RELEASES = StructType(
+    [
+        _s("word"),
+        _s("released_on", DateType()),
+        _s("polarity", DecimalType(3, 2)),
+        _s("intensity", DecimalType(3, 2)),
+        _s("negator", BooleanType()),
+    ]
+)
 NOUNS = StructType([_s("lemma")])
 NOUN_EXCEPTIONS = StructType([_s("form"), _s("lemma")])
 STOP_WORDS = StructType([_s("word")])
 
+# People's sentiment reviews of archived articles.
+ARTICLE_REVIEWS = StructType(
+    [
+        _s("review_id", LongType()),
+        _s("object_key"),
+        _s("reviewer"),
+        _s("label"),
+        _s("reviewed_at", TimestampType()),
+    ]
+)
+
 # The append-only message archive, partitioned by status and publish_date.
 ARCHIVE = StructType(
     [
@@ -121,7 +142,9 @@ TABLES = {
     "articles": ARTICLES,
     "topic_messages": TOPIC_MESSAGES,
     "feed_pages": FEED_PAGES,
+    "article_reviews": ARTICLE_REVIEWS,
     "lexicon": LEXICON,
+    "lexicon_releases": LEXICON_RELEASES,
     "nouns": NOUNS,
     "noun_exceptions": NOUN_EXCEPTIONS,
     "stop_words": STOP_WORDS,
