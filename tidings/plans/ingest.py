@@ -7,7 +7,7 @@ operators to unbounded inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.functions import json as js
@@ -90,17 +90,6 @@ def archive_compaction(spark: SparkSession, data_dir: str, root: str | None = No
     return arc.read_compacted(spark, f"{root}/compacted")
 
 
-def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct message with its article fields decoded from the value."""
-    msgs = _messages(spark, data_dir)
-    decoded = msgs.select(
-        "partition", "offset", "timestamp", js.article_struct(js.parse(F.col("value").cast("string"))).alias("_a")
-    )
-    return decoded.select(
-        "partition", "offset", "timestamp", "_a.uuid", "_a.title", "_a.published_at", "_a.language", "_a.source", "_a.categories"
-    )
-
-
 def _accepted_with_lag(spark, data_dir) -> DataFrame:
     routed = ing.route(_messages(spark, data_dir)).where(F.col("status") == "accepted")
     published = parse_published_at(F.col("_published_at"))
@@ -181,6 +170,36 @@ def page_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_poll_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of polling: pages, articles, and how many were new or repeats.
+
+    ``uuid`` and ``published_at`` name a story. Its first appearance (by fetch
+    time, page and position) is new; all others repeat it. Appearances are
+    counted per story and day first, so a story polled very often is no hot key.
+    """
+    pages = read_table(spark, data_dir, "feed_pages")
+    day = utc_date(F.col("fetched_at")).alias("day")
+    polls = pages.groupBy(day).agg(F.count(F.lit(1)).alias("polls"))
+    found = fd.feed_articles(pages).where("uuid is not null and published_at is not null")
+    seen = found.select("page_id", "uuid", "published_at").join(pages.select("page_id", day), "page_id")
+    per_day = seen.groupBy("uuid", "published_at", "day").agg(F.count(F.lit(1)).alias("n"))
+    first = Window.partitionBy("uuid", "published_at")
+    articles = (
+        per_day.withColumn("_new", (F.col("day") == F.min("day").over(first)).cast("long"))
+        .groupBy("day")
+        .agg(F.sum("n").alias("articles"), F.sum("_new").alias("new_stories"))
+    )
+    filled = polls.join(articles, "day", "left").fillna(0, ["articles", "new_stories"])
+    return filled.select(
+        "day",
+        "polls",
+        "articles",
+        "new_stories",
+        (F.col("articles") - F.col("new_stories")).alias("repeats"),
+        F.when(F.col("articles") > 0, F.col("new_stories") / F.col("articles")).alias("new_share"),
+    )
+
+
 def article_table_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the latest accepted topic messages into the article table by
     object name and return the merged table (written to ``target``)."""
@@ -194,9 +213,6 @@ def article_table_upsert(spark: SparkSession, data_dir: str, target: str | None
     return spark.read.parquet(target)
 
 
-
-
-
 def sentiment_shift_on_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored stories whose newer version on the topic changes their sentiment.
 

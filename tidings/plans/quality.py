@@ -1,7 +1,8 @@
 """Data-quality and provenance reports over the article archive.
 
-All are single aggregations over ``articles`` with partial aggregation; none
-needs the text chain.
+Most are single aggregations over ``articles`` with partial aggregation;
+``archive_loss_audit`` joins it to the topic by object name. None needs the text
+chain.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions.times import parse_published_at, seconds_between
+from tidings.operators import ingest as ing
+from tidings.plans.ingest import archive_rows
 from tidings.sources.tables import read_table
 
 QUALITY_COLUMNS = [
@@ -26,6 +29,7 @@ QUALITY_COLUMNS = [
     "categories",
     "locale",
 ]
+AUDITED_FIELDS = ["title", "description", "snippet", "language", "source", "categories"]
 DAY_SECONDS = 86_400
 
 
@@ -124,3 +128,28 @@ def publication_delay_by_source(spark: SparkSession, data_dir: str) -> DataFrame
         F.max("delay_s").cast("long").alias("max_delay_s"),
         (F.count(F.when(F.col("delay_s") > DAY_SECONDS, 1)) / F.count(F.lit(1))).alias("late_share"),
     )
+
+
+def archive_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stories that reached the topic but are missing from the article archive
+    or stored there with other content.
+
+    Each story counts in its latest accepted version. ``changed_fields`` names
+    the fields that differ (null equals null only); it is empty for a missing one.
+    """
+    latest = ing.parse_archive_articles(ing.latest_per_key(archive_rows(spark, data_dir)))
+    sent = latest.select("object_key", F.col("timestamp").alias("topic_time"), *AUDITED_FIELDS)
+    stored = read_table(spark, data_dir, "articles").select(
+        "object_key", F.lit(True).alias("_stored"), *[F.col(c).alias(f"_{c}") for c in AUDITED_FIELDS]
+    )
+    differing = F.array_compact(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_{c}")), F.lit(c)) for c in AUDITED_FIELDS])
+    )
+    missing = F.col("_stored").isNull()
+    audited = sent.join(stored, "object_key", "left").select(
+        "object_key",
+        F.when(missing, "missing").otherwise("different").alias("problem"),
+        F.when(missing, F.array().cast("array<string>")).otherwise(differing).alias("changed_fields"),
+        "topic_time",
+    )
+    return audited.where((F.col("problem") == "missing") | (F.size("changed_fields") > 0))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings import schemas
+from tidings.functions import json as js
 from tidings.operators import feed as fd
 from tidings.operators import ingest as ing
 from tidings.session import new_output_dir
@@ -104,6 +105,29 @@ def topic_to_archive(spark: SparkSession, data_dir: str, root: str | None = None
     return arc.read_archive(spark, f"{root}/archive")
 
 
+DECODED_FIELDS = ["uuid", "title", "published_at", "language", "source", "categories"]
+
+
+def start_topic_subscribe(messages: DataFrame, target: str, checkpoint: str, trigger: str | None = "availableNow"):
+    """Decode each message value into article fields and append the rows to ``target``."""
+    article = js.article_struct(js.parse(F.col("value").cast("string"))).alias("_a")
+    rows = messages.select(*ing.MESSAGE_ID, "timestamp", article)
+    writer = rows.select(*ing.MESSAGE_ID, "timestamp", *[f"_a.{c}" for c in DECODED_FIELDS]).writeStream
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start(target)
+
+
+def topic_subscribe(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Read the topic as a stream and return every message with its article fields.
+
+    Messages delivered twice are stored as they come and resolved on read, so the
+    stream keeps no state that grows with the topic.
+    """
+    root = root or new_output_dir(spark, "topic_subscribe")
+    messages = read_table_stream(spark, data_dir, "topic_messages")
+    run_to_end(start_topic_subscribe(messages, f"{root}/decoded", f"{root}/checkpoint"))
+    return ing.distinct_messages(spark.read.parquet(f"{root}/decoded")).drop("topic")
+
+
 def start_ingest_stream(
     spark: SparkSession, pages: DataFrame, root: str, trigger: str | None = POLL_INTERVAL
 ) -> tuple:
