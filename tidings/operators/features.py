@@ -29,13 +29,16 @@ def content_groups(labelled: DataFrame, words: DataFrame) -> DataFrame:
     joined = labelled.select("object_key", *GROUP_KEYS).join(
         words.select("object_key", "words", "positive_freq", "negative_freq"), "object_key", "inner"
     )
-    grouped = joined.groupBy(*GROUP_KEYS).agg(
+    # Grouping by a digest keeps the sorts off the article text. JSON leaves out
+    # null fields, so null and empty values differ; it would round the time.
+    content = F.to_json(F.struct(*[k for k in GROUP_KEYS if k != "ts"], F.unix_micros("ts").alias("ts")))
+    grouped = joined.groupBy(F.sha2(content, 256).alias("_content")).agg(
         F.count(F.lit(1)).alias("n_articles"),
-        F.min_by(F.struct("words", "positive_freq", "negative_freq"), F.col("object_key")).alias("_rep"),
+        F.min_by(F.struct(*GROUP_KEYS, "words", "positive_freq", "negative_freq"), F.col("object_key")).alias("_rep"),
     )
     n = F.col("n_articles")
     return grouped.select(
-        *GROUP_KEYS,
+        *[F.col(f"_rep.{k}").alias(k) for k in GROUP_KEYS],
         F.flatten(F.array_repeat(F.col("_rep.words"), n.cast("int"))).alias("words"),
         n.cast("long").alias("n_articles"),
         (F.col("_rep.positive_freq") * n).cast("long").alias("positive_freq"),

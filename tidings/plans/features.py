@@ -64,10 +64,12 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_for(spark, data_dir).features()
 
 
-def _write_features(spark: SparkSession, data_dir: str, write) -> None:
-    """Run ``write`` on the feature rows of a corpus that shares one scan and
-    shuffle of the article table among its stages, then release it."""
-    corpus = Corpus(read_table(spark, data_dir, "articles"), read_resources(spark, data_dir), persist_articles=True)
+def _write_features(spark: SparkSession, data_dir: str, write, articles: DataFrame | None = None) -> None:
+    """Run ``write`` on the feature rows of ``articles`` (the archive by default).
+    The corpus shares one scan and shuffle of them among its stages, then
+    releases it."""
+    articles = read_table(spark, data_dir, "articles") if articles is None else articles
+    corpus = Corpus(articles, read_resources(spark, data_dir), persist_articles=True)
     try:
         write(corpus.features())
     finally:
@@ -101,22 +103,50 @@ def _as_date(run_date) -> dt.date:
     return dt.date.fromisoformat(str(run_date))
 
 
+def latest_versions(articles: DataFrame) -> DataFrame:
+    """One row per object_key: the version stored last."""
+    version = F.struct("stored_at", F.xxhash64(*articles.columns))  # the hash settles equal times
+    best = articles.groupBy("object_key").agg(F.max_by(F.struct(*articles.columns), version).alias("_row"))
+    return best.select("_row.*")
+
+
+def _publish_for_date(spark: SparkSession, data_dir: str, articles: DataFrame, target: str, day: dt.date) -> DataFrame:
+    """Publish the feature rows of ``articles`` as the snapshot of ``day``; return it."""
+    _write_features(spark, data_dir, lambda rows: warehouse.publish_snapshot(rows, target, day), articles)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.FEATURES.fields)
+    return warehouse.read_snapshots(spark, target, schema, day)
+
+
 def refresh_features(
     spark: SparkSession, data_dir: str, run_date=None, target: str | None = None
 ) -> DataFrame:
-    """Daily job: recompute features over the whole archive and publish them as
-    the ``run_date`` snapshot of a snapshot table.
+    """Daily job: recompute features over the whole archive, each object in its
+    latest version, and publish them as the ``run_date`` snapshot of a snapshot
+    table.
 
     Only that date's snapshot changes: a retry for the same date leaves exactly
     one visible copy and other dates stay untouched. Returns the snapshot's
     rows for ``run_date``.
     """
-    day = _as_date(run_date)
     target = target or new_output_dir(spark, "feature_snapshots")
-    _write_features(spark, data_dir, lambda rows: warehouse.publish_snapshot(rows, target, day))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.FEATURES.fields)
-    snapshot = warehouse.read_snapshots(spark, target, schema, day)
-    return snapshot.select("run_date", *[f.name for f in schemas.FEATURES.fields])
+    articles = latest_versions(read_table(spark, data_dir, "articles"))
+    snapshot = _publish_for_date(spark, data_dir, articles, target, _as_date(run_date))
+    return snapshot.select("run_date", *schemas.FEATURES.fieldNames())
+
+
+def topic_to_features(spark: SparkSession, data_dir: str, run_date=None, root: str | None = None) -> DataFrame:
+    """From topic to warehouse: archive every message, resolve each story to its
+    latest accepted version and publish the feature rows of all stories.
+
+    The archive grows under ``{root}/archive`` and the features are the
+    ``run_date`` snapshot under ``{root}/features``. A retry archives messages
+    again, which changes no story, and leaves one visible copy of the rows.
+    """
+    root = root or new_output_dir(spark, "topic_to_features")
+    arc.write_archive(ingest_jobs.archive_rows(spark, data_dir), f"{root}/archive")
+    stories = ingest_jobs.scan_archive(spark, f"{root}/archive")
+    snapshot = _publish_for_date(spark, data_dir, stories, f"{root}/features", _as_date(run_date))
+    return snapshot.select(*schemas.FEATURES.fieldNames())
 
 
 def holdout_features(spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_CUTOFF) -> DataFrame:
