@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from tidings.functions.text import has_text
 from tidings.operators import ingest as ing
 from tidings.operators import sentiment as sent
+from tidings.plans import models
+from tidings.plans.articles import corpus_for
 from tidings.plans.corpus import Corpus, with_text
 from tidings.session import new_output_dir
 from tidings.sources.batchlog import BatchLog
@@ -266,3 +268,48 @@ def stream_word_label_counts(spark: SparkSession, data_dir: str, root: str | Non
     messages = read_table_stream(spark, data_dir, "topic_messages")
     run_to_end(start_word_label_counts(messages, read_resources(spark, data_dir), root))
     return read_word_label_counts(spark, root)
+
+
+# -- sentiment by the trained word model --------------------------------------------
+
+MODEL_SCHEMA = "object_key string, timestamp timestamp, partition int, offset long, log_odds double"
+
+
+def start_model_sentiment(
+    messages: DataFrame, resources: Resources, model_path: str, root: str, trigger: str | None = "availableNow"
+):
+    """Score each story with the model saved at ``model_path`` as it arrives.
+
+    Versions without text or words are kept without a score, so that they still
+    replace older ones."""
+    store = KeyedVersions(f"{root}/table", MODEL_SCHEMA)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        latest = _batch_latest(batch)
+        words = Corpus(ing.parse_archive_articles(latest), resources).lemma_rows
+        scores = models.score_naive_bayes(words, model_path)
+        rows = latest.select("object_key", *VERSION).join(scores, "object_key", "left")
+        _, new = store.apply(rows, batch_id)
+        new.unpersist()
+
+    return _start(messages, each, root, trigger)
+
+
+def read_model_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    table = KeyedVersions(f"{root}/table", MODEL_SCHEMA).current(spark).where("log_odds is not null")
+    return table.select("object_key", "log_odds", models.predicted_label(F.col("log_odds")).alias("predicted"))
+
+
+def stream_model_sentiment(
+    spark: SparkSession, data_dir: str, root: str | None = None, cutoff: str = models.HOLDOUT_CUTOFF
+) -> DataFrame:
+    """Sentiment of the latest version of each story on the topic, by the naive
+    Bayes model of the archive. The model is trained on the first run in ``root``;
+    later runs go on with the saved one."""
+    root = root or new_output_dir(spark, "stream_model_sentiment")
+    model_path = f"{root}/model"
+    if read_if_written(spark, f"{model_path}/prior", "prior double") is None:
+        models.fit_naive_bayes(corpus_for(spark, data_dir), cutoff, model_path)
+    messages = read_table_stream(spark, data_dir, "topic_messages")
+    run_to_end(start_model_sentiment(messages, read_resources(spark, data_dir), model_path, root))
+    return read_model_sentiment(spark, root)
