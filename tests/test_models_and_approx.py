@@ -184,7 +184,7 @@ def test_topics_separate_two_themes(spark):
 
 def test_word_vectors_place_theme_words_together(spark):
     docs, themes = _two_theme_docs(spark, n=200)
-    vectors = {r.word: np.array(r.vector) for r in models.fit_word_vectors(docs.select("object_key", "words"), size=16, min_count=1).collect()}
+    vectors = {r.word: np.array(r.vector) for r in models.fit_word_vectors(docs.select("object_key", "words"), size=16).collect()}
 
     def cos(a, b):
         return float(a @ b / (np.linalg.norm(a) * np.linalg.norm(b)))
