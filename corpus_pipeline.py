@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm import jobs
-from tidings.llm.components import stored
+from tidings.operators.components import stored
 from tidings.llm.decontamination import find_benchmark
 from tidings.llm.mixing import mix_sources
 from tidings.llm.ngram_join import similar_documents
