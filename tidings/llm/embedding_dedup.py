@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.llm.components import connected_components, local_components, stored
+from tidings.llm.components import local_components
+from tidings.operators.components import connected_components, stored
 from tidings.llm.grouping import by_group, in_blocks
 
 SIMILARITY = 0.95
