@@ -10,7 +10,10 @@ def _plan(df) -> str:
 
 
 def test_feature_plan_has_no_python_evaluation(spark, sf001):
-    plan = _plan(features.build_features(spark, sf001))
+    rows = features.build_features(spark, sf001)
+    rows.collect()  # adaptive execution shows generated code only in the final plan
+    plan = _plan(rows)
+    assert "isFinalPlan=true" in plan
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
