@@ -12,7 +12,7 @@ and groups rest on true similarities only.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm.components import local_components
-from tidings.operators.components import connected_components, stored
+from tidings.operators.components import connected_components, stored, work_tables
 from tidings.llm.grouping import BLOCK_ROWS, by_group, in_blocks
 from tidings.llm.text_blocks import mix64, text_blocks
 
@@ -171,7 +171,7 @@ def _exact_links(similarity: float):
     return lambda batches: by_group(batches, ["component", "low", "high"], links)
 
 
-def _candidates(sets: DataFrame, similarity: float, runs: int) -> DataFrame:
+def _candidates(sets: DataFrame, similarity: float, runs: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Links between sets that met in a bucket and whose sampled tokens agree."""
     samples = runs * LEVELS
     tokens = F.transform(
@@ -185,7 +185,7 @@ def _candidates(sets: DataFrame, similarity: float, runs: int) -> DataFrame:
     for level in range(LEVELS):
         rows = rows.withColumn("bucket", F.xxhash64("bucket", F.element_at("tokens", level + 1)))
         sizes = rows.groupBy("bucket").agg(F.count("*").alias("rows")).where("rows > 1")
-        rows = stored(rows.join(sizes, "bucket"), f"paths-{level}")
+        rows = keep(rows.join(sizes, "bucket"), f"paths-{level}")
         # The last level keeps its large buckets; they are dealt out in blocks.
         done = rows if level == LEVELS - 1 else rows.where(F.col("rows") <= BLOCK_ROWS)
         done = done.select("set_id", "bucket", "rows")
@@ -206,34 +206,48 @@ def similar_documents(
     """Group documents whose word n-gram sets have at least ``similarity``.
 
     ``docs`` needs ``doc_id`` and ``text``; further columns are ignored. Returns
-    one row per input row: ``doc_id``, ``set_id`` (documents with the same
-    shingles share it), ``n_links`` (other documents linked directly, copies
-    included), ``component_id`` (smallest ``doc_id`` reachable by links) and
-    ``kept`` (true for that document). Texts without words, null included, link
-    with nothing. Rows that repeat a ``doc_id`` count as separate documents.
+    one row per input row: ``doc_id``, ``text_hash`` (``xxhash64`` of the text),
+    ``set_id`` (documents with the same shingles share it), ``n_links`` (other
+    documents linked directly, copies included), ``component_id`` (smallest
+    ``doc_id`` reachable by links) and ``kept`` (true for that document). Texts
+    without words, null included, link with nothing. Rows that repeat a ``doc_id``
+    count as separate documents; if they are in one group, ``kept`` is true for
+    one text only. A null ``doc_id`` comes after all others.
     """
-    runs = runs_needed(similarity, recall)
+    with work_tables(docs.sparkSession) as keep:
+        return stored(_grouped(docs, similarity, words, runs_needed(similarity, recall), keep), "near-duplicates")
+
+
+def _grouped(
+    docs: DataFrame, similarity: float, words: int, runs: int, keep: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
 
     @F.arrow_udf(SETS)
     def shingled(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             yield _shingle_sets(batch, words, runs * LEVELS)
 
-    every = stored(docs.select("doc_id", shingled("text").alias("s")).select("doc_id", "s.*"), "shingle-sets")
-    classes = stored(
-        every.where("set_id is not null").groupBy("set_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")),
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), shingled("text").alias("s"))
+    every = keep(hashed.select("doc_id", "text_hash", "s.*"), "shingle-sets")
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    classes = keep(
+        every.where("set_id is not null").groupBy("set_id").agg(F.count("*").alias("copies"), F.min(own).alias("first")),
         "shingle-classes",
     )
-    one_each = [F.col("s.set_id") == F.col("c.set_id"), F.col("s.doc_id").eqNullSafe(F.col("c.first_id"))]
+    one_each = [
+        F.col("s.set_id") == F.col("c.set_id"),
+        F.col("s.text_hash") == F.col("c.first.text_hash"),
+        F.col("s.doc_id").eqNullSafe(F.col("c.first.doc_id")),
+    ]
     sampled = every.alias("s").join(classes.alias("c"), one_each).select("s.set_id", "sampled").dropDuplicates(["set_id"])
-    near = stored(connected_components(_candidates(stored(sampled, "sampled-tokens"), similarity, runs)), "near-sets")
+    near = connected_components(_candidates(keep(sampled, "sampled-tokens"), similarity, runs, keep))
 
     sizes = near.groupBy("component").agg(F.count("*").alias("rows"))
     members = near.join(sizes, "component").withColumnRenamed("node", "set_id").join(classes, "set_id")
     full = every.alias("s").join(members.alias("c"), one_each).select("c.*", "shingles").dropDuplicates(["set_id"])
     dealt = in_blocks(full, "component", "rows", "set_id")
     ordered = dealt.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high", "set_id")
-    exact = stored(
+    exact = keep(
         ordered.select("component", "low", "high", "block", "set_id", "copies", "shingles").mapInArrow(
             _exact_links(similarity), "set_id long, links long, root long"
         ),
@@ -243,12 +257,13 @@ def similar_documents(
     links = exact.groupBy("set_id").agg(F.sum("links").alias("links"))
     known = classes.join(links, "set_id", "left").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     known = known.withColumn("component", F.coalesce("component", "set_id"))
-    leaders = known.groupBy("component").agg(F.min("first_id").alias("leader"))
+    leaders = known.groupBy("component").agg(F.min("first").alias("leader"))
     known = known.join(leaders, "component").select("set_id", "copies", "links", "leader")
-    return every.select("doc_id", "set_id").join(known, "set_id", "left").select(
+    return every.select("doc_id", "text_hash", "set_id").join(known, "set_id", "left").select(
         "doc_id",
+        "text_hash",
         "set_id",
         F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("leader", "doc_id").alias("component_id"),
-        F.coalesce(F.col("leader") == F.col("doc_id"), F.lit(True)).alias("kept"),
+        F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
+        (F.col("leader").isNull() | (F.col("leader") == own)).alias("kept"),
     )
