@@ -27,9 +27,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group linked by near-equal wording."""
-    dropped = similar_documents(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group linked by near-equal wording.
+
+    Of rows that repeat both id and text one stays, too.
+    """
+    found = similar_documents(docs)
+    own = ["doc_id", "text_hash"]
+    repeated = found.where("kept and set_id is not null").groupBy(own).count().where("count > 1").select(own)
+    repeated = stored(repeated, "repeated-rows")
+
+    def matching(rows: DataFrame, how: str) -> DataFrame:
+        same = [docs["doc_id"].eqNullSafe(rows["doc_id"]), F.xxhash64(docs["text"]) == rows["text_hash"]]
+        return docs.join(rows, same, how)
+
+    single = matching(found.where("not kept").select(own).union(repeated), "left_anti")
+    once = matching(repeated, "left_semi").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
+    return single.unionByName(once.drop("_text"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
