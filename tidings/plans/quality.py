@@ -38,8 +38,10 @@ def duplicate_content_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = read_table(spark, data_dir, "articles").where(
         F.col("title").isNotNull() & F.col("description").isNotNull() & F.col("snippet").isNotNull()
     )
+    # Grouping by a digest keeps the sorts off the article text.
+    content = F.sha2(F.to_json(F.struct("title", "description", "snippet")), 256)
     return (
-        articles.groupBy("title", "description", "snippet")
+        articles.groupBy(content.alias("_content"))
         .agg(
             F.min("object_key").alias("first_object_key"),
             F.count(F.lit(1)).cast("long").alias("n_objects"),
