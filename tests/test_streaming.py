@@ -12,30 +12,32 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tidings.operators import feed as fd
 from tidings.operators import ingest as ing
 from tidings.plans import ingest as batch_ingest
 from tidings.plans.corpus import Corpus
 from tidings.sources import archive as arc
 from tidings.sources.tables import read_resources, read_table
+from tidings.sources.topic import read_topic_stream
 from tidings.streaming import ingest as sing
 from tidings.streaming import monitors, tables
 from tidings.streaming.common import read_table_stream, run_to_end
 from tests.oracle_compare import assert_matches
 
 
-def _split_topic(spark, data_dir, folder, parts=4):
-    """Write the topic dump as ``parts`` files, newest offsets last."""
-    msgs = read_table(spark, data_dir, "topic_messages")
-    bucket = F.pmod(F.col("offset"), F.lit(parts))
+def _split_table(spark, data_dir, folder, table="topic_messages", key="offset", parts=4):
+    """Write a table as ``parts`` files."""
+    msgs = read_table(spark, data_dir, table)
+    bucket = F.pmod(F.col(key), F.lit(parts))
     for i in range(parts):
         msgs.where(bucket == i).coalesce(1).write.parquet(f"{folder}/part{i}")
     return [f"{folder}/part{i}" for i in range(parts)]
 
 
-def _stage(spark, parts, inbox, upto):
-    """Copy the first ``upto`` parts into the watched folder as topic files."""
+def _stage(spark, parts, inbox, upto, table="topic_messages"):
+    """Copy the first ``upto`` parts into the watched folder as files of the table."""
     for i, part in enumerate(parts[:upto]):
-        target = f"{inbox}/topic_messages-{i}.parquet"
+        target = f"{inbox}/{table}-{i}.parquet"
         if not os.path.exists(target):
             df = spark.read.parquet(part)
             df.coalesce(1).write.parquet(f"{inbox}/_tmp{i}")
@@ -46,7 +48,7 @@ def _stage(spark, parts, inbox, upto):
 @pytest.fixture(scope="module")
 def split(spark, sf001, tmp_path_factory):
     base = str(tmp_path_factory.mktemp("topic"))
-    return _split_topic(spark, sf001, f"{base}/parts")
+    return _split_table(spark, sf001, f"{base}/parts")
 
 
 def _rows(df):
@@ -113,10 +115,43 @@ def test_keyed_tables_restart(spark, sf001, split, tmp_path):
     assert_matches(_rows(rejects), _rows(expected_rejects))
 
 
+def test_late_messages_and_bursts_restart(spark, sf001, split, tmp_path):
+    inbox, late, bursts = (str(tmp_path / n) for n in ("inbox", "late", "bursts"))
+    os.makedirs(inbox)
+    for upto in (2, 4):
+        _stage(spark, split, inbox, upto)
+        run_to_end(monitors.start_late_messages(read_table_stream(spark, inbox, "topic_messages", 1), late))
+        run_to_end(monitors.start_source_bursts(read_table_stream(spark, inbox, "topic_messages", 1), bursts))
+    messages = read_table(spark, sf001, "topic_messages")
+    expected = _rows(monitors.late_messages(messages))
+    assert expected
+    assert_matches(_rows(spark.read.parquet(f"{late}/late")), expected)
+    sessions = monitors.source_sessions(messages).select("source", "s.start", "s.end", "messages")
+    assert_matches(_rows(monitors.read_source_bursts(spark, bursts)), _rows(sessions))
+
+
+def test_feed_to_archive_restart(spark, sf001, tmp_path):
+    inbox, root = str(tmp_path / "inbox"), str(tmp_path / "out")
+    os.makedirs(inbox)
+    parts = _split_table(spark, sf001, str(tmp_path / "parts"), "feed_pages", "page_id", parts=3)
+    for upto in (1, 3):
+        _stage(spark, parts, inbox, upto, "feed_pages")
+        pages = read_table_stream(spark, inbox, "feed_pages", max_files_per_trigger=1)
+        published, archived = sing.start_ingest_stream(spark, pages, root, trigger="availableNow")
+        run_to_end(published)
+        run_to_end(archived)
+        # The archive stage may have looked at the topic before the last page came.
+        run_to_end(sing.start_topic_to_archive(read_topic_stream(spark, f"{root}/topic"), f"{root}/archive", f"{root}/checkpoint-archive"))
+    expected = fd.publishable(read_table(spark, sf001, "feed_pages"), carry=("fetched_at",))
+    topic = spark.read.parquet(f"{root}/topic")
+    assert_matches(_rows(topic.select("page_id", "pos", "value")), _rows(expected.select("page_id", "pos", "value")))
+    archive = arc.read_archive(spark, f"{root}/archive")
+    rows = ing.archive_rows(sing.topic_stand_in_columns(expected))
+    assert_matches(_rows(archive), _rows(rows.select(*archive.columns)))
+
+
 def test_feed_to_topic_matches_batch_publish(spark, sf001, tmp_path):
     got = sing.feed_to_topic(spark, sf001, root=str(tmp_path / "f2t"))
-    from tidings.operators import feed as fd
-
     expected = fd.publishable(read_table(spark, sf001, "feed_pages")).select("page_id", "pos", "value")
     assert_matches(_rows(got), _rows(expected))
 

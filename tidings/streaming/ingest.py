@@ -26,6 +26,7 @@ from tidings.operators import feed as fd
 from tidings.operators import ingest as ing
 from tidings.session import new_output_dir
 from tidings.sources import archive as arc
+from tidings.sources.topic import read_topic_stream
 from tidings.streaming.common import POLL_INTERVAL, read_table_stream, run_to_end, trigger_options
 
 TOPIC_NAME = "news-articles"
@@ -129,19 +130,26 @@ def topic_subscribe(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def start_ingest_stream(
-    spark: SparkSession, pages: DataFrame, root: str, trigger: str | None = POLL_INTERVAL
+    spark: SparkSession,
+    pages: DataFrame,
+    root: str,
+    trigger: str | None = POLL_INTERVAL,
+    topic: str | None = None,
+    fmt: str = "parquet",
+    options: dict | None = None,
 ) -> tuple:
-    """Start both stages: pages -> topic folder -> archive.
+    """Start both stages: pages -> topic -> archive below ``root``.
 
     Returns the two running queries (publish, archive). With the default
     trigger they run every 120 seconds, the feed's poll cadence; the archive
-    stage watches the topic folder, so new messages flow through on its next
-    trigger.
+    stage watches the topic, so new messages flow through on its next trigger.
+    The topic is a folder below ``root`` unless ``topic`` names another one, or
+    a Kafka topic with ``fmt="kafka"`` and the broker in ``options``.
     """
-    topic, archive = f"{root}/topic", f"{root}/archive"
-    first = start_feed_to_topic(pages, topic, f"{root}/checkpoint-topic", trigger=trigger)
-    messages = spark.readStream.schema(schemas.TOPIC_MESSAGES).parquet(topic)
-    second = start_topic_to_archive(messages, archive, f"{root}/checkpoint-archive", trigger=trigger)
+    topic = topic or (TOPIC_NAME if fmt == "kafka" else f"{root}/topic")
+    first = start_feed_to_topic(pages, topic, f"{root}/checkpoint-topic", fmt, options, trigger)
+    messages = read_topic_stream(spark, topic, fmt, options)
+    second = start_topic_to_archive(messages, f"{root}/archive", f"{root}/checkpoint-archive", trigger)
     return first, second
 
 
@@ -152,7 +160,7 @@ def ingest_stream(spark: SparkSession, data_dir: str, root: str | None = None) -
     root = root or new_output_dir(spark, "ingest_stream")
     pages = read_table_stream(spark, data_dir, "feed_pages")
     run_to_end(start_feed_to_topic(pages, f"{root}/topic", f"{root}/checkpoint-topic"))
-    messages = spark.readStream.schema(schemas.TOPIC_MESSAGES).parquet(f"{root}/topic")
+    messages = read_topic_stream(spark, f"{root}/topic")
     run_to_end(start_topic_to_archive(messages, f"{root}/archive", f"{root}/checkpoint-archive"))
     return arc.read_archive(spark, f"{root}/archive").select(
         "object_key", "payload", "status", "reject_reason", "publish_date"
