@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tidings.llm import repeated_text
 from tidings.llm.decontamination import find_benchmark
 from tidings.llm.language_id import fit_languages
 from tidings.llm.mixing import mix_sources, repetition_rates
@@ -90,6 +91,35 @@ def test_repeats_equal_brute_force(docs, texts, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_no_task_holds_all_pieces_of_a_common_passage(spark, monkeypatch):
+    rng = random.Random(8)
+    passage = prose(rng, 200).encode()[:420].decode(errors="ignore")
+    rows = [(k, f"{prose(rng, 8)} {passage} {prose(rng, 8)}") for k in range(1500)]
+    resolve = repeated_text._resolve
+
+    def watched(length):
+        def groups(batches):
+            def checked():
+                for batch in batches:
+                    held.update(batch.column("middle").to_pylist())
+                    assert max(held.values()) <= 1024
+                    yield batch
+
+            held = Counter()
+            yield from resolve(length)(checked())
+
+        return groups
+
+    monkeypatch.setattr(repeated_text, "_resolve", watched)
+    raw = [t.encode() for _, t in rows]
+    seen = Counter(b[k : k + 400] for b in raw for k in range(len(b) - 399))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in remove_repeats(docs).collect()}
+    for k, b in enumerate(raw):
+        starts = [at for at in range(len(b) - 399) if seen[b[at : at + 400]] > 1]
+        assert [(s.begin, s.end) for s in got[k]] == [(starts[0], starts[-1] + 400)]
+
+
 def test_suffix_array_equals_sorting():
     rng = random.Random(3)
     for _ in range(2000):

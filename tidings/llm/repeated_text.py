@@ -4,19 +4,21 @@ Equal strings are brought together by content: each has an anchor, a short gram
 in it that depends on its bytes alone. Neighbouring strings with one anchor form a
 run. Runs that occur twice as a whole are repeats. Where only the anchor recurs,
 runs are cut into pieces whose strings share all but a few bytes, and a suffix
-array over the pieces with the same middle finds the strings that recur.
+array over the pieces with the same middle finds the strings that recur. Where very
+many pieces share a middle, their strings are counted by those few bytes instead, so
+that no task has to hold them all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.operators.components import stored
+from tidings.operators.components import stored, work_tables
 from tidings.llm.grouping import by_group
 from tidings.llm.suffix_order import suffix_array
 from tidings.llm.text_blocks import TextBlock, mix64, text_blocks
@@ -24,6 +26,7 @@ from tidings.llm.text_blocks import TextBlock, mix64, text_blocks
 LENGTH = 400  # bytes of a string that must not recur
 GRAM = 32
 PIECE = 16  # starts in a piece; its strings differ in at most 15 bytes
+GROUP_PIECES = 1024  # pieces with the same middle that one suffix array takes
 AS_IS = np.arange(256, dtype=np.uint8)
 
 
@@ -205,22 +208,36 @@ def _cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays([pa.array(kept, type=pa.binary()), pa.array(merged, type=kind)], names=["kept", "spans"])
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Remove every byte covered by a ``length``-byte string that starts at least twice.
+def _crowded_spans(pieces: DataFrame, length: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Spans of repeated strings among pieces of which very many share a middle.
 
-    ``docs`` needs ``doc_id`` and ``text``. Texts count as UTF-8 bytes, null as
-    empty; strings never span two texts, may overlap, and are judged on the input.
-    Adds ``kept`` (the remaining bytes, which may cut a character) and ``spans``
-    (maximal removed byte ranges); existing columns of these names are replaced.
-    Repeated rows are copies of each other, so all of their long texts go.
+    Equal pieces are repeated as a whole. A string of any other piece is known by its
+    middle, its distance from it and the ``PIECE - 1`` bytes around it. Everything is
+    counted by aggregation, so a string may recur in any number of texts.
     """
-    keyed = docs.drop("kept", "spans").withColumn("_row", F.xxhash64("doc_id", "text"))
-    texts = keyed.select(F.col("_row").alias("row"), "text")
-    runs = stored(
+    piece, string = ["middle", "before", "after"], ["middle", "lead", "around"]
+    one = F.min(F.struct("row", "first", "starts")).alias("one")
+    kinds = keep(pieces.groupBy(*piece).agg(F.count("*").alias("n"), one), "piece-kinds")
+    whole = pieces.join(kinds.where("n > 1").select(*piece), piece, "left_semi").select(
+        "row", F.col("first").alias("begin"), (F.col("first") + F.col("starts") + (length - 1)).alias("end")
+    )
+    start = F.explode(F.sequence(F.lit(0), F.col("one.starts") - 1)).alias("start")
+    strings = kinds.select("*", start).withColumn("lead", F.length("before") - F.col("start"))
+    around = F.concat(F.expr("substring(before, start + 1)"), F.expr(f"substring(after, 1, {PIECE - 1} - lead)"))
+    begin = (F.col("one.first") + F.col("start")).alias("begin")
+    strings = keep(strings.select("middle", "lead", around.alias("around"), "n", "one.row", begin), "piece-strings")
+    recurring = strings.groupBy(*string).agg(F.count("*").alias("kinds")).where("kinds > 1").select(*string)
+    parts = strings.where("n = 1").join(recurring, string, "left_semi")
+    return whole.union(parts.select("row", "begin", (F.col("begin") + length).alias("end")))
+
+
+def _repeated_spans(texts: DataFrame, length: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``(row, begin, end)`` of repeated strings; spans of a row may overlap."""
+    runs = keep(
         texts.mapInArrow(_runs(length), "row long, first int, starts int, anchor int, gram long, whole long"), "text-runs"
     )
     one = F.min(F.struct("row", "first", "starts", "anchor")).alias("one")
-    kinds = stored(runs.groupBy("whole").agg(F.min("gram").alias("gram"), F.count("*").alias("n"), one), "run-kinds")
+    kinds = keep(runs.groupBy("whole").agg(F.min("gram").alias("gram"), F.count("*").alias("n"), one), "run-kinds")
     # Runs that occur elsewhere from end to end need no closer look.
     copied = runs.join(kinds.where("n > 1").select("whole"), "whole").select(
         "row", F.col("first").alias("begin"), (F.col("first") + F.col("starts") + (length - 1)).alias("end")
@@ -230,12 +247,35 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     sought = kinds.join(contested, "gram").select("one.*").groupBy("row").agg(
         F.collect_list(F.struct("first", "starts", "anchor")).alias("runs")
     )
-    pieces = texts.join(sought, "row").mapInArrow(
-        _pieces(length), "middle long, row long, first int, starts int, before binary, after binary"
+    pieces = keep(
+        texts.join(sought, "row").mapInArrow(
+            _pieces(length), "middle long, row long, first int, starts int, before binary, after binary"
+        ),
+        "run-pieces",
     )
-    ordered = pieces.repartition("middle").sortWithinPartitions("middle", "row", "first")
-    parts = ordered.mapInArrow(_resolve(length), "row long, begin int, end int")
-    spans = copied.union(parts).groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
+    sizes = pieces.groupBy("middle").agg(F.count("*").alias("pieces"))
+    crowded = keep(sizes.where(F.col("pieces") > GROUP_PIECES).select("middle"), "crowded-middles")
+    # Dealt by a hash of its own: a join by middle may have split its partitions.
+    few = pieces.join(crowded, "middle", "left_anti").repartition(F.xxhash64("middle"))
+    parts = few.sortWithinPartitions("middle", "row", "first").mapInArrow(_resolve(length), "row long, begin int, end int")
+    many = keep(pieces.join(crowded, "middle", "left_semi"), "crowded-pieces")
+    return copied.union(parts).union(_crowded_spans(many, length, keep))
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Remove every byte covered by a ``length``-byte string that starts at least twice.
+
+    ``docs`` needs ``doc_id`` and ``text``. Texts count as UTF-8 bytes, null as
+    empty; strings never span two texts, may overlap, and are judged on the input.
+    Adds ``kept`` (the remaining bytes, which may cut a character) and ``spans``
+    (maximal removed byte ranges); existing columns of these names are replaced.
+    Repeated rows are copies of each other, so all of their long texts go.
+    """
+    keyed = docs.drop("kept", "spans").withColumn("_row", F.xxhash64("doc_id", "text"))
+    texts = keyed.select(F.col("_row").alias("row"), "text")
+    with work_tables(docs.sparkSession) as keep:
+        found = _repeated_spans(texts, length, keep)
+        spans = stored(found.groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("_spans")), "repeated-spans")
     cut = F.arrow_udf(_cut, "struct<kept: binary, spans: array<struct<begin: int, end: int>>>")
     joined = keyed.join(spans.withColumnRenamed("row", "_row"), "_row", "left").withColumn("_cut", cut("text", "_spans"))
     return joined.select(*[F.col(f"`{c}`") for c in keyed.columns if c != "_row"], "_cut.kept", "_cut.spans")
