@@ -16,7 +16,9 @@ from tidings.llm.ngram_join import similar_documents
 from tidings.llm.repeated_text import remove_repeats
 from tidings.llm.sharding import shard_documents
 from tidings.llm.token_counts import count_tokens, read_vocabulary
+from tidings.llm.token_files import ids_crc32, read_tokens, write_tokens
 from tidings.llm.url_rules import judge_urls
+from tidings.session import new_output_dir
 
 HELD_OUT_FOLD = 2
 
@@ -138,3 +140,22 @@ def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+END_OF_DOCUMENT = 1
+
+
+def write_document_tokens(
+    spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write the token ids of all documents to ``folder`` and report what its files hold.
+
+    ``folder`` defaults to a new one below ``spark.checkpoint.dir``, and the tokenizer to
+    ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names. That one drops white space.
+    """
+    folder = folder or new_output_dir(spark, "document-tokens")
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    documents = _table(spark, data_dir, "documents")
+    write_tokens(documents, folder, path, END_OF_DOCUMENT, metadata=("lang", "source"), words_apart=True)
+    tokens = read_tokens(spark, folder)
+    return tokens.select("doc_id", "start", "n_tokens", ids_crc32(F.col("ids")).alias("ids_crc32"))
