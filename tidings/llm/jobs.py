@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm import toxicity as toxic
+from tidings.llm.clustering import cluster_vectors
 from tidings.llm.decontamination import find_benchmark
 from tidings.llm.embedding_dedup import similar_vectors
 from tidings.llm.language_id import fit_languages
@@ -159,3 +161,17 @@ def write_document_tokens(
     write_tokens(documents, folder, path, END_OF_DOCUMENT, metadata=("lang", "source"), words_apart=True)
     tokens = read_tokens(spark, folder)
     return tokens.select("doc_id", "start", "n_tokens", ids_crc32(F.col("ids")).alias("ids_crc32"))
+
+
+EMBEDDING_SIZE = 64
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster all embeddings by k-means and report how tight each cluster is."""
+    labelled, centroids = cluster_vectors(_table(spark, data_dir, "embeddings"), EMBEDDING_SIZE)
+    # One row per cluster.
+    spread = dict(labelled.groupBy("cluster").agg(F.sum("distance")).collect())
+    sizes = "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    clusters = spark.createDataFrame([(k, spread.get(k, 0), sum(spread.values()), d) for k, d in enumerate(digests)], sizes)
+    return labelled.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", *clusters.columns[1:])
