@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidings.llm import toxicity as toxic
 from tidings.llm.clustering import cluster_vectors
 from tidings.llm.decontamination import find_benchmark
+from tidings.llm.divergence import compare_sources
 from tidings.llm.embedding_dedup import similar_vectors
 from tidings.llm.language_id import fit_languages
 from tidings.llm.mixing import mix_sources
@@ -175,3 +176,8 @@ def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
     clusters = spark.createDataFrame([(k, spread.get(k, 0), sum(spread.values()), d) for k, d in enumerate(digests)], sizes)
     return labelled.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
+def audit_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how the sources of each language differ in the words of all their documents."""
+    return compare_sources(_table(spark, data_dir, "documents"))
