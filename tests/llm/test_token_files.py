@@ -16,7 +16,7 @@ from tidings.llm.token_files import ids_crc32, read_token_range, read_tokens, wr
 # Made-up texts, among them one that spells a special token and one with rare white space.
 TEXTS = [
     "The quick brown fox isn't here.", None, "", " \n ", "A B C\x1cD\x85E", "é É ́x", "ÀÉÎ İstanbul ΣΑΣ ς",
-    "say <|endoftext|> twice<|endoftext|>", "日本語 текст 🙂👍🏽 ½", "don't DON'T 'S 's", "x1y22 3.14 $5,000", "word " * 40_000, "z" * 5000,
+    "say <|endoftext|> twice<|endoftext|>", "日本語 текст 🙂👍🏽 ½", "don't DON'T 'S 's", "x1y22 3.14 $5,000", "\x1f a\x1fb \x1f\x1f c", "word " * 40_000, "z" * 5000,
 ]
 
 

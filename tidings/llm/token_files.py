@@ -14,12 +14,15 @@ second pass over the tokens.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
-from itertools import accumulate
+from functools import lru_cache
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +30,10 @@ from pyspark.sql import functions as F
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 512
 BLOCK_BYTES = 1 << 20  # text encoded at once
-REMEMBERED_BYTES = 64 << 20  # of words and their ids, per task
+REMEMBERED_WORDS = 500_000  # per Python process; some 100 MB
+LONG_WORD = 64  # bytes; longer words are not remembered
+WORDS_PER_CALL = 500
+SIGNS = b"!#$%&*+,-./:;?"
 PARTS = "part int, first long"
 
 
@@ -35,8 +41,8 @@ class Encoder:
     """Token ids of texts as little-endian 32-bit integers.
 
     ``model`` is the content of a tokenizer file. With ``words_apart`` each distinct
-    run between white space is encoded once and remembered. That is right for
-    tokenizers that drop white space and never join over it.
+    run between white space is encoded once and remembered. That is right for byte-level
+    tokenizers that mark word ends, drop white space and part letters from signs.
     """
 
     def __init__(self, model: str, words_apart: bool):
@@ -46,37 +52,62 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True  # a text that spells one stays text
-        self.words_apart = words_apart
-        self.known: dict[bytes, bytes] = {}
-        self.held = 0
-
-    def _whole(self, texts: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        self.known: dict[bytes, bytes] | None = {} if words_apart else None
+        if words_apart:
+            ending, vocabulary = json.loads(model)["model"]["end_of_word_suffix"], self.tokenizer.get_vocab()
+            self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(ending)]] = True
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of words, encoding many with one call."""
+        stems = [w.rstrip(SIGNS) for w in words]
+        plain = [s.decode().isalpha() for s in stems]
+        for at in range(0, len(words), WORDS_PER_CALL):
+            some = list(compress(words[at : at + WORDS_PER_CALL], plain[at : at + WORDS_PER_CALL]))
+            # Letters end once at least, and signs after them once more. So with no
+            # more ends than that in all, the ends tell where each word stops.
+            least = np.fromiter((1 + (w[-1] in SIGNS) for w in some), dtype=np.int64, count=len(some))
+            ids = self._ids([b" ".join(some).decode()])[0]
+            ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+            if len(ends) == least.sum():
+                data, ends = ids.tobytes(), ends[np.cumsum(least) - 1].tolist()
+                self.known.update(zip(some, [data[a:b] for a, b in zip([0, *ends], ends)]))
+        rest = [w for w in words if w not in self.known]
+        self.known.update(zip(rest, [i.tobytes() for i in self._ids([w.decode() for w in rest])]))
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        if not self.words_apart:
-            return self._whole(texts)
+        if self.known is None:
+            return [ids.tobytes() for ids in self._ids([t.decode() for t in texts])]
         words = [t.split() for t in texts]
-        if self.held > REMEMBERED_BYTES:
-            self.known, self.held = {}, 0
-        new = list(set().union(*words).difference(self.known))
-        ids = self._whole(new)
-        self.known.update(zip(new, ids))
-        self.held += sum(map(len, new)) + sum(map(len, ids)) + 150 * len(new)
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
-
-
-def _blocks(texts: list[bytes | None]) -> Iterator[tuple[int, int]]:
-    """Ranges of rows with about ``BLOCK_BYTES`` of text each."""
-    begin = held = 0
-    for k, text in enumerate(texts):
-        held += len(text or b"")
-        if held >= BLOCK_BYTES:
-            yield begin, k + 1
-            begin, held = k + 1, 0
-    if begin < len(texts):
-        yield begin, len(texts)
+        distinct = set().union(*words)
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {w: self.known[w] for w in distinct if w in self.known}
+        self._learn(list(distinct.difference(self.known)))
+        encoded = [b"".join(map(self.known.__getitem__, w)) for w in words]
+        for word in distinct:
+            if len(word) > LONG_WORD:
+                del self.known[word]
+        return encoded
+
+
+@lru_cache(maxsize=1)
+def encoder(model: str, words_apart: bool) -> Encoder:
+    """One encoder per Python process, so that later tasks know the words of earlier ones."""
+    return Encoder(model, words_apart)
+
+
+def _blocks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts in lists of about ``BLOCK_BYTES``, each with its first row."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    at = 0
+    while at < len(texts):
+        before = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, side="right")))
+        yield at, [t or b"" for t in texts.slice(at, to - at).cast(pa.binary()).to_pylist()]
+        at = to
 
 
 def write_tokens(
@@ -108,16 +139,15 @@ def write_tokens(
     names = [*carried, "part", "before", "n_tokens", "ids"]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, before = Encoder(model, words_apart), TaskContext.get().partitionId(), 0
+        encode, part, before = encoder(model, words_apart), TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts = batch.column("text").cast(pa.binary()).to_pylist()
-            for lo, hi in _blocks(texts):
-                ids = [i + end for i in encode([t or b"" for t in texts[lo:hi]])]
+            for at, texts in _blocks(batch.column("text")):
+                ids = [i + end for i in encode(texts)]
                 size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
                 ends = np.cumsum(size)
                 tokens = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), type=pa.int32()), tokens)
-                own = batch.slice(lo, hi - lo)
+                own = batch.slice(at, len(texts))
                 numbers = [pa.array(np.full(len(ids), part, dtype=np.int32)), pa.array(before + ends - size), pa.array(size)]
                 yield pa.RecordBatch.from_arrays([*map(own.column, carried), *numbers, lists], names)
                 before += int(ends[-1])
