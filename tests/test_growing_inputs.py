@@ -102,3 +102,24 @@ def test_word_counts_add_each_story_once(spark, sf001, tmp_path):
     assert count()["zyxwv"] == 2
     _messages(spark, topic, [story | {"uuid": "n2", "title": "zyxwv"}], first_offset=1)
     assert count()["zyxwv"] == 3
+
+
+def test_word_counts_follow_growing_articles_and_edited_stories(spark, sf001, tmp_path):
+    data, fresh = str(tmp_path / "data"), str(tmp_path / "fresh")
+    _copy_tables(sf001, data, RESOURCES)
+    table = spark.read.schema(schemas.TABLES["articles"]).parquet(f"{sf001}/articles.parquet").orderBy("object_key")
+    article = {"published_at": "2024-07-01T00:00:00Z", "description": "", "snippet": ""}
+    half = table.where("crc32(cast(object_key as binary)) % 2 = 0")
+    half.write.parquet(f"{data}/articles.parquet")
+    _messages(spark, f"{data}/topic_messages.parquet", [article | {"uuid": u, "title": "zyxwv"} for u in ("n1", "n2")])
+    count = lambda root: {r.word: (r.positive, r.negative) for r in features.word_counts_merge(spark, data, root).collect()}
+    assert count(f"{fresh}/a")["zyxwv"] == (2, 0)
+    # The rest of the archive arrives, with one story that the topic had; the other one is edited.
+    key = "news-articles/2024-07-01T00:00:00Z_n1.json"
+    stored = {"object_key": F.lit(key), "title": F.lit("qqqq zyxwv zyxwv"), "description": F.lit(""), "snippet": F.lit("")}
+    rest = table.exceptAll(half)
+    rest.union(table.where("title is not null").limit(1).withColumns(stored)).write.mode("append").parquet(f"{data}/articles.parquet")
+    _messages(spark, f"{data}/topic_messages.parquet", [article | {"uuid": "n2", "title": "wvuts"}], first_offset=2)
+    grown = count(f"{fresh}/a")
+    assert grown["zyxwv"] == (2, 0) and grown["wvuts"] == (1, 0)
+    assert grown == count(f"{fresh}/a") == count(f"{fresh}/b")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import os
 import shutil
 
 import pyarrow.compute as pc
@@ -82,7 +83,10 @@ def test_review_model_ignores_later_reviews_and_labels_every_article(spark, sf01
 def growing(sf001, scratch):
     """A data folder whose topic can grow by further files."""
     folder = f"{scratch}/tables"
-    shutil.copytree(sf001, folder, ignore=shutil.ignore_patterns("topic_messages*"))
+    os.makedirs(folder)  # copying the folder itself would copy its access rights
+    for name in os.listdir(sf001):
+        if not name.startswith("topic_messages"):
+            shutil.copyfile(f"{sf001}/{name}", f"{folder}/{name}")
     return folder
 
 

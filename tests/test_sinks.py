@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from tidings.plans import features, ingest
 from tidings.plans.corpus import Corpus
 from tidings.sources import archive as arc
-from tidings.sources.counts_store import WordCountStore
 from tidings.sources.tables import read_resources, read_table
-from tests.golden import golden_articles, golden_resources
 
 
 def test_warehouse_append_accumulates(spark, sf001, tmp_path):
@@ -51,20 +49,6 @@ def test_compaction_keeps_source_and_replaces_copy(spark, sf001, tmp_path):
     assert len(keys) == len(set(keys))
 
 
-def test_word_count_merge_skips_applied_batch(spark, tmp_path):
-    store = WordCountStore(spark, str(tmp_path / "counts"))
-    resources = golden_resources(spark)
-    base = Corpus(golden_articles(spark, ids={"a1", "a2"}), resources).word_frequencies
-    batch = Corpus(golden_articles(spark, ids={"a3", "a5"}), resources).word_frequencies
-    assert store.merge(base, "base")
-    assert store.merge(batch, "b1")
-    assert not store.merge(batch, "b1")
-    both = Corpus(golden_articles(spark, ids={"a1", "a2", "a3", "a5"}), resources).word_frequencies
-    got = {r.word: (r.negative, r.positive) for r in store.current().collect()}
-    want = {r.word: (r.negative, r.positive) for r in both.collect()}
-    assert got == want
-
-
 def test_feature_table_is_written_with_declared_schema(spark, sf001, tmp_path):
     out = features.sentiment_features(spark, sf001, target=str(tmp_path / "features"))
     assert [f.name for f in out.schema.fields][-3:] == ["words", "feature", "actual_label"]

@@ -164,7 +164,7 @@ def test_keyed_versions_compaction_keeps_the_table(spark, sf001, split, tmp_path
     stream = read_table_stream(spark, inbox, "topic_messages", max_files_per_trigger=1)
     run_to_end(tables.start_latest_per_key(stream, root, compact_every=2))
     store = tables.KeyedVersions(f"{root}/table", tables.LATEST_SCHEMA)
-    assert spark.read.parquet(f"{root}/table/_bases").count() >= 1
+    assert spark.read.parquet(f"{root}/table/base/_commits").count() >= 1
     latest = ing.latest_per_key(batch_ingest.archive_rows(spark, sf001))
     got = store.current(spark)
     assert_matches(_rows(got), _rows(latest.select(*got.columns)))

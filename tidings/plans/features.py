@@ -25,7 +25,7 @@ from tidings.operators import words as wd
 from tidings.plans import ingest as ingest_jobs
 from tidings.plans.corpus import Corpus
 from tidings.sources import archive as arc
-from tidings.sources.counts_store import WordCountStore, batch_fingerprint
+from tidings.sources.batchlog import BatchLog
 from tidings.sources.tables import read_resources, read_table
 from tidings.plans.articles import corpus_for
 from tidings.session import new_output_dir
@@ -162,26 +162,46 @@ def holdout_features(spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_C
     return corpus.features(frequencies=train_counts, labelled=test)
 
 
+VERSION = ["timestamp", "partition", "offset"]
+COUNTED = "object_key string, timestamp timestamp, partition int, offset long, word string, negative long, positive long"
+
+
+def _log_new_counts(spark: SparkSession, data_dir: str, stories: DataFrame, log: BatchLog) -> None:
+    """Log the word counts of articles and story versions that no earlier run counted.
+
+    Counts of articles are summed over all new ones, and those of stories kept per
+    story, as a newer version or an archived article may replace them. A row without
+    a word names an article, or a story version, that is counted.
+    """
+    articles, resources = read_table(spark, data_dir, "articles"), read_resources(spark, data_dir)
+    known = log.read(spark, COUNTED).where("word is null")
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in zip(VERSION, ("timestamp", "int", "long"))]
+    new = articles.join(known.where("timestamp is null"), "object_key", "left_anti")
+    sums = Corpus(new, resources).word_frequencies.select(F.lit(None).cast("string").alias("object_key"), *nothing, "word", "negative", "positive")
+    pending = stories.join(articles, "object_key", "left_anti").join(known, ["object_key", *VERSION], "left_anti")
+    words = Corpus(ing.parse_archive_articles(pending), resources).lemma_rows
+    by_story = words.groupBy("object_key", "word").agg(*[F.count_if(F.col("label") == c).alias(c) for c in ("negative", "positive")])
+    by_story = pending.select("object_key", *VERSION).join(by_story, "object_key")
+    names = new.select("object_key", *nothing).union(pending.select("object_key", *VERSION))
+    entry = sums.unionByName(by_story).unionByName(names, allowMissingColumns=True)
+    newest = log.newest(spark)
+    log.write(entry, 0 if newest is None else newest + 1)
+
+
 def word_counts_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep a stored word-frequency table current without recounting the archive.
 
-    The table starts as the counts over ``articles``. The new batch is the
-    archived stories from the topic whose object name ``articles`` does not
-    hold and no earlier run has counted; their counts are added word by word.
-    So each story counts once, also when the topic grows between runs.
+    It covers ``articles`` and the archived stories from the topic whose object name
+    ``articles`` doesn't hold, in their latest version. Each run counts only what is new
+    in either and appends that to a log; the table is the sum over the log. So both may
+    grow between runs, and running again changes nothing.
     """
     root = root or new_output_dir(spark, "word_counts")
-    store = WordCountStore(spark, root)
-    articles = read_table(spark, data_dir, "articles")
-    resources = read_resources(spark, data_dir)
-    store.merge(Corpus(articles, resources).word_frequencies, "base")
-
-    archive_path = f"{root}/archive"
-    arc.write_archive(ingest_jobs.archive_rows(spark, data_dir), archive_path)
-    latest = ing.latest_per_key(arc.read_archive(spark, archive_path))
-    counted = articles.select("object_key").unionByName(store.counted_keys())
-    new_latest = latest.join(counted, "object_key", "left_anti")
-    batch = ing.parse_archive_articles(new_latest)
-    batch_id = batch_fingerprint(new_latest, ["object_key", "timestamp", "partition", "offset"])
-    store.merge(Corpus(batch, resources).word_frequencies, batch_id, new_latest)
-    return store.current()
+    arc.write_archive(ingest_jobs.archive_rows(spark, data_dir), f"{root}/archive")
+    log = BatchLog(f"{root}/counts")
+    _log_new_counts(spark, data_dir, ing.latest_per_key(arc.read_archive(spark, f"{root}/archive")), log)
+    rows = log.read(spark, COUNTED)
+    stories = rows.where("timestamp is not null").join(read_table(spark, data_dir, "articles"), "object_key", "left_anti")
+    latest = stories.where("word is null").groupBy("object_key").agg(F.max(F.struct(*VERSION)).alias("_v")).select("object_key", "_v.*")
+    counts = rows.where("object_key is null").unionByName(stories.join(latest, ["object_key", *VERSION], "left_semi").where("word is not null"))
+    return counts.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("negative", "positive")])

@@ -14,8 +14,6 @@ nothing; stream progress lives in the checkpoint.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,48 +35,33 @@ VERSION = ["timestamp", "partition", "offset"]
 class KeyedVersions:
     """The latest version per object_key, kept as a log of micro-batch winners.
 
-    Every ``compact_every`` batches the log up to that batch is folded into a
-    base snapshot (a new folder, recorded in a small base log), so resolving
-    the current table reads one snapshot plus the batches after it instead of
-    the whole history.
+    Every ``compact_every`` batches the table so far is stored as one entry of a
+    second batch log, so resolving the current table reads one such base plus the
+    batches after it instead of the whole history.
     """
 
     def __init__(self, root: str, schema: str, compact_every: int = 20):
         self.root = root.rstrip("/")
         self.log = BatchLog(f"{self.root}/log")
+        self.bases = BatchLog(f"{self.root}/base")
         self.schema = schema  # DDL of the rows; must hold object_key and VERSION
         self.columns = [part.strip().split(" ")[0] for part in schema.split(",")]
         self.compact_every = compact_every
 
-    def _base(self, spark: SparkSession, before_batch: int | None):
-        """(rows of the newest usable base snapshot, last batch it covers) or (None, -1)."""
-        bases = read_if_written(spark, f"{self.root}/_bases", "upto long, folder string")
-        if bases is None:
-            return None, -1
-        if before_batch is not None:
-            bases = bases.where(F.col("upto") < F.lit(before_batch))
-        newest = bases.orderBy(F.desc("upto")).first()
-        if newest is None:
-            return None, -1
-        return spark.read.schema(self.schema).parquet(newest["folder"]), int(newest["upto"])
-
     def current(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
-        base, upto = self._base(spark, before_batch)
-        rows = self.log.read(spark, self.schema, before_batch).where(F.col("batch_id") > F.lit(upto))
-        rows = rows.select(*self.columns)
+        rows = self.log.read(spark, self.schema, before_batch)
+        base = self.bases.newest(spark, before_batch)
         if base is not None:
-            rows = base.select(*self.columns).unionByName(rows)
+            held = self.bases.read(spark, self.schema, only=base)
+            rows = held.unionByName(rows.where(F.col("batch_id") > F.lit(base)))
         best = rows.groupBy("object_key").agg(
             F.max_by(F.struct(*self.columns), F.struct(*VERSION)).alias("_row")
         )
         return best.select(*[F.col(f"_row.{c}").alias(c) for c in self.columns])
 
     def compact(self, spark: SparkSession, upto: int) -> None:
-        """Fold everything committed up to batch ``upto`` into a new base snapshot."""
-        folder = f"{self.root}/base/upto={upto}-{uuid.uuid4().hex[:8]}"
-        self.current(spark, before_batch=upto + 1).write.mode("errorifexists").parquet(folder)
-        entry = spark.createDataFrame([(int(upto), folder)], "upto long, folder string")
-        entry.write.mode("append").parquet(f"{self.root}/_bases")
+        """Store the table as of batch ``upto`` as a new base."""
+        self.bases.write(self.current(spark, before_batch=upto + 1), upto)
 
     def apply(self, latest: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Record the rows of ``latest`` (one per key) that are newer than the
