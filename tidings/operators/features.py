@@ -18,6 +18,13 @@ from tidings.operators.sentiment import label_target
 GROUP_KEYS = ["title", "description", "snippet", "language", "ts", "source", "categories", "label"]
 
 
+def content_digest():
+    """Digest of the eight group keys. JSON leaves out null fields, so null and
+    empty values differ; it would round the time."""
+    content = F.to_json(F.struct(*[k for k in GROUP_KEYS if k != "ts"], F.unix_micros("ts").alias("ts")))
+    return F.sha2(content, 256)
+
+
 def content_groups(labelled: DataFrame, words: DataFrame) -> DataFrame:
     """One row per content group of articles that have words.
 
@@ -29,10 +36,8 @@ def content_groups(labelled: DataFrame, words: DataFrame) -> DataFrame:
     joined = labelled.select("object_key", *GROUP_KEYS).join(
         words.select("object_key", "words", "positive_freq", "negative_freq"), "object_key", "inner"
     )
-    # Grouping by a digest keeps the sorts off the article text. JSON leaves out
-    # null fields, so null and empty values differ; it would round the time.
-    content = F.to_json(F.struct(*[k for k in GROUP_KEYS if k != "ts"], F.unix_micros("ts").alias("ts")))
-    grouped = joined.groupBy(F.sha2(content, 256).alias("_content")).agg(
+    # Grouping by a digest keeps the sorts off the article text.
+    grouped = joined.groupBy(content_digest().alias("_content")).agg(
         F.count(F.lit(1)).alias("n_articles"),
         F.min_by(F.struct(*GROUP_KEYS, "words", "positive_freq", "negative_freq"), F.col("object_key")).alias("_rep"),
     )
