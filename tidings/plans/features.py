@@ -14,14 +14,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings import schemas
-from tidings.functions.times import parse_published_at
+from tidings.functions.times import parse_published_at, utc_date
 from tidings.operators import features as feat
 from tidings.operators import ingest as ing
 from tidings.operators import words as wd
+from tidings.operators.sentiment import label_target
 from tidings.plans import ingest as ingest_jobs
 from tidings.plans.corpus import Corpus
 from tidings.sources import archive as arc
@@ -162,6 +163,25 @@ def holdout_features(spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_C
     return corpus.features(frequencies=train_counts, labelled=test)
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training features without hindsight: each article's word sums count only
+    articles that the archive stored on earlier days (UTC).
+
+    A word's counts are added up over the days on which it occurs. An article's own
+    day is always among those of its words, so a plain join on word and day finds the
+    counts as of that article; no range join is needed.
+    """
+    corpus = corpus_for(spark, data_dir)
+    stored = read_table(spark, data_dir, "articles").select("object_key", utc_date(F.col("stored_at")).alias("day"))
+    uses = corpus.lemma_rows.groupBy("object_key", "label", "word").agg(F.count("*").alias("n")).join(stored, "object_key")
+    per_day = uses.groupBy("word", "day").agg(*[F.sum(F.when(F.col("label") == c, F.col("n")).otherwise(0)).alias(c) for c in ("positive", "negative")])
+    earlier = Window.partitionBy("word").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = per_day.select("word", "day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("positive", "negative")])
+    sums = [F.sum(F.col("n") * F.col(c)) for c in ("positive", "negative")]
+    rows = uses.join(known, ["word", "day"]).groupBy("object_key", "day", "label").agg(feat.feature_vector(*sums).alias("feature"))
+    return rows.select("object_key", "day", "feature", label_target(F.col("label")).alias("actual_label"))
+
+
 VERSION = ["timestamp", "partition", "offset"]
 COUNTED = "object_key string, timestamp timestamp, partition int, offset long, word string, negative long, positive long"
 
