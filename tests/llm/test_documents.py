@@ -236,6 +236,30 @@ def test_languages_are_learned_and_odd_texts_rejected(spark, empty):
     assert df.select(untaught.column(F.col("text")).alias("p")).where("p.lang = 'und'").count() == 100
 
 
+def test_texts_of_other_languages_are_rejected(spark, sf01):
+    documents = spark.read.parquet(f"{sf01}/documents.parquet")
+    model = fit_languages(documents.where("doc_id % 3 != 0").select("doc_id", "text", "lang"))
+    known = documents.where("doc_id % 3 = 0 and length(text) > 200").select("lang", model.column(F.col("text")).alias("p"))
+    rates = known.agg(F.avg((F.col("p.lang") == F.col("lang")).cast("int")), F.avg(F.col("p.accepted").cast("int"))).first()
+    assert min(rates) > 0.95
+    rng = random.Random(3)
+    foreign = [
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan ja heille on annettu järki",
+        "すべての人間は、生まれながらにして自由であり、かつ、尊厳と権利とについて平等である",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw",
+        *[" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(30)) for _ in range(16)],
+    ]
+    found = spark.createDataFrame([(t,) for t in foreign], "text string").select(model.column(F.col("text")).alias("p")).collect()
+    assert sum(r.p.accepted for r in found) <= 2
+
+
+def test_equal_ids_are_dealt_out_when_mixing(spark):
+    docs = spark.range(8000).select(F.lit(None).cast("long").alias("doc_id"), F.col("id").cast("string").alias("text"), F.lit("a").alias("source"), F.lit("x").alias("copy"))
+    mixed = mix_sources(docs, {"a": 1.0}, epochs=2.0).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert len(mixed) == 1 or mixed.max() < 1.5 * mixed.mean()
+
+
 def test_toxicity_is_learned_from_labels(spark, empty):
     # "grobnik" and its forms stand in for insults.
     rng = random.Random(2)

@@ -3,8 +3,10 @@
 Each word gives a few subwords: the word itself, its beginning and its end. They
 are hashed into a table of embeddings; a text is the mean of its subwords, and a
 linear softmax names the language. Both are trained by stochastic gradient
-descent on a bounded sample. Confidences are calibrated on rows kept aside, which
-also set the confidence below which a prediction is rejected.
+descent on a bounded sample. Some of its texts take part a second time in disguise,
+with the letters swapped by a random cipher: they stand for every language that nobody
+taught and train a class of their own. Confidences are calibrated on rows kept aside,
+which also set the confidence below which a prediction is rejected.
 """
 
 from __future__ import annotations
@@ -17,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidings.llm.text_blocks import TextBlock, text_blocks
+from tidings.llm.text_blocks import LOWER, TextBlock, text_blocks
 
 MAX_TRAINING_ROWS = 6_000
+DISGUISED = 0.25  # of the training rows
+MAX_SUBWORDS = 4_096  # of a training text; the most frequent ones of longer texts
 BUCKETS = 1 << 16
 SIZE = 16
 EPOCHS = 4
@@ -39,17 +43,18 @@ def _subwords(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 @dataclass
 class LanguageModel:
     languages: list[str]
-    logits: np.ndarray  # of each hashed subword: its embedding times the softmax weights
+    logits: np.ndarray  # of each hashed subword: its embedding times the softmax weights;
+    # the last column stands for all other languages
     bias: np.ndarray
     sharpness: float = 1.0
     least_score: float = 0.0
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """Calibrated probability of each language, one row per text."""
-        out = [np.zeros((0, len(self.languages)))]
+        """Calibrated probability of each language and of any other, one row per text."""
+        out = [np.zeros((0, len(self.bias)))]
         for block in text_blocks(texts):
             buckets, first = _subwords(block)
-            sums = np.zeros((len(block), len(self.languages)))
+            sums = np.zeros((len(block), len(self.bias)))
             for k, column in enumerate(self.logits.T):
                 running = np.concatenate([[0.0], np.cumsum(column[buckets], dtype=np.float64)])
                 sums[:, k] = running[first[1:]] - running[first[:-1]]
@@ -65,7 +70,7 @@ class LanguageModel:
         @F.arrow_udf(PREDICTION)
         def language(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in texts:
-                p = self.scores(batch)
+                p = self.scores(batch)[:, :-1]
                 best, score = np.argmax(p, axis=1), p.max(axis=1)
                 columns = [pa.array(np.array(self.languages, dtype=object)[best], type=pa.string()), pa.array(score), pa.array(score >= self.least_score)]
                 yield pa.StructArray.from_arrays(columns, names=["lang", "score", "accepted"])
@@ -81,23 +86,38 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True) if x.size else x
 
 
+def cipher(seed: int) -> np.ndarray:
+    """A random swap of the letters a-z and of the bytes of other scripts."""
+    draw, letters = np.random.default_rng(seed), LOWER.copy()
+    for kind in (np.arange(97, 123), np.arange(128, 256)):
+        letters[kind] = draw.permutation(kind)
+    letters[65:91] = letters[97:123]
+    return letters
+
+
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text as distinct subwords with their counts."""
+    """Each text as distinct subwords with their counts; some also in disguise."""
     for batch in batches:
-        bags, weights = [], []
-        for block in text_blocks(batch.column("text")):
-            buckets, first = _subwords(block)
-            for lo, hi in zip(first[:-1], first[1:]):
-                ids, counts = np.unique(buckets[lo:hi], return_counts=True)
-                bags.append(ids)
-                weights.append(counts.astype(np.float32))
-        columns = [batch.column("lang"), batch.column("order"), pa.array(bags, type=pa.list_(pa.int32())), pa.array(weights, type=pa.list_(pa.float32()))]
+        rows = []
+        for text, lang, order in zip(*[batch.column(c).to_pylist() for c in ("text", "lang", "order")]):
+            block = TextBlock([text.encode()])
+            seen = [(lang, block)]
+            if order % 1000 < 1000 * DISGUISED:
+                seen.append((None, block.with_letters(cipher(order % (1 << 32)))))
+            for name, block in seen:
+                ids, counts = np.unique(_subwords(block)[0], return_counts=True)
+                most = np.sort(np.argsort(-counts, kind="stable")[:MAX_SUBWORDS])
+                rows.append((name, order, ids[most], counts[most].astype(np.float32)))
+        types = [pa.string(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.float32())]
+        columns = [pa.array([r[k] for r in rows], type=t) for k, t in enumerate(types)]
         yield pa.RecordBatch.from_arrays(columns, ["lang", "order", "ids", "counts"])
 
 
 def fit_languages(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
     """Learn from rows ``(doc_id, text, lang)``; at most ``max_rows``, picked by a
-    hash of ``doc_id``, are used, a fifth of them for calibration. Rows without a
+    hash of ``doc_id``, are used, a fifth of them for calibration. A prediction is
+    accepted if its language is likelier than all else together and if 99 % of the
+    predictions kept aside that score as high are right. Rows without a
     language or text are left out. Without any, the model answers ``und``."""
     usable = labelled.where("lang is not null and text is not null")
     chosen = usable.select("doc_id", F.xxhash64(F.lit("language"), "doc_id").alias("order")).orderBy("order").limit(max_rows)
@@ -105,14 +125,15 @@ def fit_languages(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Lan
     sample = usable.join(F.broadcast(chosen.distinct()), "doc_id").select("text", "lang", "order")
     rows = sample.mapInArrow(_bags, "lang string, order long, ids array<int>, counts array<float>").toPandas()
     rows = rows[rows["ids"].map(len) > 0].sort_values(["order", "lang"])
-    languages = sorted(rows["lang"].unique())
+    languages = sorted(rows["lang"].dropna().unique())
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
-    target = np.searchsorted(languages, rows["lang"].to_numpy())
+        return LanguageModel([], np.zeros((BUCKETS, 1)), np.zeros(1))
+    # Disguised texts have no language; their class comes last.
+    target = np.array([len(languages) if lang is None else languages.index(lang) for lang in rows["lang"]])
     bags = [(np.asarray(i), np.asarray(c) / np.sum(c)) for i, c in zip(rows["ids"], rows["counts"])]
     draw = np.random.default_rng(7)
     embedding = draw.normal(0, 1 / SIZE, (BUCKETS, SIZE)).astype(np.float32)
-    weights, bias = np.zeros((SIZE, len(languages)), dtype=np.float32), np.zeros(len(languages), dtype=np.float32)
+    weights, bias = np.zeros((SIZE, len(languages) + 1), dtype=np.float32), np.zeros(len(languages) + 1, dtype=np.float32)
     held = np.arange(len(bags)) % 5 == 4
     fit = np.flatnonzero(~held)
     steps, done = EPOCHS * len(fit), 0
@@ -137,9 +158,9 @@ def fit_languages(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Lan
         return -np.log(np.maximum(softmax(logits * sharpness)[np.arange(len(test)), truth], 1e-12)).mean()
 
     model.sharpness = float(min(np.geomspace(0.05, 20, 60), key=loss))
-    p = softmax(logits * model.sharpness)
+    p = softmax(logits * model.sharpness)[:, :-1]
     order = np.argsort(-p.max(axis=1), kind="stable")
     right = np.cumsum(p.argmax(axis=1)[order] == truth[order]) / np.arange(1, len(test) + 1)
     good = np.flatnonzero(right >= PRECISION)
-    model.least_score = float(p.max(axis=1)[order[good[-1]]]) if len(good) and good[-1] < len(test) - 1 else (0.0 if len(good) else 1.0)
+    model.least_score = max(0.5, float(p.max(axis=1)[order[good[-1]]])) if len(good) else 1.0
     return model

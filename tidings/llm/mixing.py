@@ -70,5 +70,5 @@ def mix_sources(
     copies = F.size(F.filter("reach", lambda p: p < F.col("_draw")))
     rows = rows.withColumn("_copies", copies).where("_copies > 0").drop("_row_group", "_group", "_draw", "rate", "reach", "copy")
     repeated = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies")
-    place = F.xxhash64(F.lit(seed), F.lit("place"), "doc_id", "copy")
+    place = F.xxhash64(F.lit(seed), F.lit("place"), "doc_id", "text", "copy")
     return repeated.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")

@@ -275,7 +275,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = keyed.select(F.col("_row").alias("row"), "text")
     with work_tables(docs.sparkSession) as keep:
         found = _repeated_spans(texts, length, keep)
-        spans = stored(found.groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("_spans")), "repeated-spans")
+        spans = stored(found.groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("_spans")), "repeated-spans")
     cut = F.arrow_udf(_cut, "struct<kept: binary, spans: array<struct<begin: int, end: int>>>")
     joined = keyed.join(spans.withColumnRenamed("row", "_row"), "_row", "left").withColumn("_cut", cut("text", "_spans"))
     return joined.select(*[F.col(f"`{c}`") for c in keyed.columns if c != "_row"], "_cut.kept", "_cut.spans")
