@@ -18,7 +18,7 @@ from tidings.plans.corpus import Corpus
 from tidings.plans.ingest import archive_scan
 from tidings.sources.tables import read_resources, read_table
 from tidings.streaming import ingest as stream_ingest
-from tidings.streaming import tables
+from tidings.streaming import monitors, tables
 
 
 def test_restatement_equals_scoring_with_each_release_alone(spark, sf01):
@@ -112,3 +112,10 @@ def test_topic_subscription_resumes_without_loss_or_repeat(spark, sf001, growing
         _grow_topic(sf001, growing, part)
         got = stream_ingest.topic_subscribe(spark, growing, f"{scratch}/stream").collect()
     assert sorted(map(repr, got)) == sorted(map(repr, stream_ingest.topic_subscribe(spark, sf001).collect()))
+
+
+def test_archive_alarm_resumes_without_loss_or_repeat(spark, sf001, growing, scratch):
+    for part in (0, 1):
+        _grow_topic(sf001, growing, part)
+        got = monitors.stream_archive_alarm(spark, growing, f"{scratch}/stream").collect()
+    assert got and sorted(map(repr, got)) == sorted(map(repr, monitors.stream_archive_alarm(spark, sf001).collect()))

@@ -1,4 +1,4 @@
-"""Streaming monitors over the topic: reject rate, late stories, source bursts.
+"""Streaming monitors over the topic: reject rate, late stories, source bursts, unstored stories.
 
 All count every distinct message, however late it arrives: no watermark drops
 data. Window counts are kept in the streaming state store (checkpointed), and
@@ -144,3 +144,50 @@ def stream_source_bursts(spark: SparkSession, data_dir: str, root: str | None =
     root = root or new_output_dir(spark, "stream_source_bursts")
     run_to_end(start_source_bursts(read_table_stream(spark, data_dir, "topic_messages"), root))
     return read_source_bursts(spark, root)
+
+
+ALARM_DELAY = "1 hour"
+ARRIVALS = "object_key string, first_seen timestamp, stored_at timestamp, clock timestamp"
+
+
+def start_archive_alarm(messages: DataFrame, articles: DataFrame, root: str, trigger: str | None = "availableNow"):
+    """Follow when each story reached the topic and when the archive first stored it.
+
+    Both streams feed one keyed state with the earliest time of each kind; the stories
+    that a micro-batch changes go to a log. Earliest times don't depend on the order of
+    reading, and replays change nothing.
+    """
+    nothing, time = F.lit(None).cast("timestamp"), F.col("timestamp")
+    seen = ing.archive_rows(messages).select("object_key", time.alias("first_seen"), nothing.alias("stored_at"), time.alias("clock"))
+    stored = articles.select("object_key", nothing.alias("first_seen"), "stored_at", nothing.alias("clock"))
+    arrivals = seen.unionByName(stored).groupBy("object_key").agg(
+        F.min("first_seen").alias("first_seen"), F.min("stored_at").alias("stored_at"), F.max("clock").alias("clock")
+    )
+    return (
+        arrivals.writeStream.outputMode("update")
+        .foreachBatch(_log_each_batch(BatchLog(f"{root}/arrivals")))
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(**trigger_options(trigger))
+        .start()
+    )
+
+
+def read_archive_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """One row per story that the archive hadn't stored ``ALARM_DELAY`` after it was first
+    seen on the topic. Stories stay pending until the topic has moved past that time."""
+    rows = BatchLog(f"{root}/arrivals").read(spark, ARRIVALS)
+    clock = rows.agg(F.max("clock")).first()[0]
+    stories = rows.where("object_key is not null").groupBy("object_key").agg(
+        F.min("first_seen").alias("first_seen"), F.min("stored_at").alias("stored_at")
+    )
+    due = stories.withColumn("deadline", F.col("first_seen") + F.expr(f"interval {ALARM_DELAY}"))
+    late = F.col("stored_at").isNull() | (F.col("stored_at") > F.col("deadline"))
+    return due.where((F.col("deadline") < F.lit(clock)) & late).select("object_key", "first_seen", "deadline")
+
+
+def stream_archive_alarm(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stories on the topic that the archive has not stored within an hour."""
+    root = root or new_output_dir(spark, "stream_archive_alarm")
+    messages, articles = (read_table_stream(spark, data_dir, name) for name in ("topic_messages", "articles"))
+    run_to_end(start_archive_alarm(messages, articles, root))
+    return read_archive_alarms(spark, root)
