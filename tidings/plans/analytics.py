@@ -15,6 +15,7 @@ from tidings.functions.text import has_text, keyword_list
 from tidings.functions.times import parse_published_at, utc_date, utc_hour
 from tidings.operators import ranking
 from tidings.operators import sentiment as sent
+from tidings.operators.periods import steady_periods
 from tidings.plans.articles import corpus_for
 from tidings.plans.corpus import with_text
 from tidings.sources.tables import read_resources, read_table
@@ -392,3 +393,14 @@ def lexicon_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
         newest_label.alias("newest_label"),
         (label != newest_label).alias("changed"),
     )
+
+
+def source_tone_periods(spark: SparkSession, data_dir: str, min_articles: int = 50) -> DataFrame:
+    """Periods of steady sentiment per source, with the shift from the period before.
+
+    Shows when a source's tone changed and by how much; sources with fewer than
+    ``min_articles`` dated articles are left out.
+    """
+    dated = _sentiment(spark, data_dir).where(F.col("ts").isNotNull() & F.col("source").isNotNull())
+    periods = steady_periods(dated.select("source", "ts", "polarity"), "source", utc_date(F.col("ts")), "polarity", min_articles)
+    return periods.withColumnRenamed("mean_value", "mean_polarity")

@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.text import sentiment_tokens
 from tidings.functions.times import parse_published_at
+from tidings.operators.components import stored, work_tables
+from tidings.operators.propagation import spread_values
+from tidings.operators.sentiment import score_texts
+from tidings.operators.words import explode_with_position
 from tidings.plans import models
 from tidings.plans.articles import corpus_for
 from tidings.plans.features import HOLDOUT_CUTOFF
@@ -71,6 +75,66 @@ def lexicon_candidates(spark: SparkSession, data_dir: str, min_articles: int = 1
     return unknown.join(F.broadcast(totals)).select("word", "positive", "negative", lean.alias("lean"))
 
 
+def context_lexicon(
+    spark: SparkSession, data_dir: str, damping: float = 0.85, error: float = 1e-5, root: str | None = None
+) -> DataFrame:
+    """Polarities for words the lexicon lacks, estimated from the words beside them.
+
+    Lexicon polarities spread over the graph of adjacent words, in which stop
+    words and lexicon words without polarity are skipped. A word that no chain of
+    neighbours links to the lexicon gets 0. ``{root}/agreement`` tells how often the
+    labels of reviewed articles equal people's, with the lexicon alone and with the
+    new words added to it.
+    """
+    root = root or new_output_dir(spark, "context_lexicon")
+    articles = corpus_for(spark, data_dir).kept_articles
+    lexicon = read_table(spark, data_dir, "lexicon")
+    skipped = read_table(spark, data_dir, "stop_words").select("word").union(
+        lexicon.where("polarity is null").select("word")
+    )
+    tokens = explode_with_position(articles, ["object_key"], sentiment_tokens(F.col("text")), "pos", "word")
+    following = F.lead("word").over(Window.partitionBy("object_key").orderBy("pos")).alias("next")
+    pairs = tokens.join(skipped, "word", "left_anti").select("word", following)
+    with work_tables(spark) as keep:
+        pairs = keep(pairs.groupBy("word", "next").agg(F.count(F.lit(1)).alias("n")), "word-pairs")
+
+        beside = pairs.where("next is not null and next != word")
+        both = beside.union(beside.select("next", "word", "n"))
+        links = both.groupBy("word", F.col("next").alias("neighbour")).agg(F.sum("n").alias("weight"))
+        known = lexicon.where("polarity is not null").select("word", F.col("polarity").cast("double").alias("value"))
+        spread = spread_values(links, known, damping, error)
+        words = pairs.groupBy("word").agg(F.sum("n").alias("occurrences")).join(known, "word", "left_anti")
+        found = (
+            words.join(links.groupBy("word").agg(F.count(F.lit(1)).alias("neighbours")), "word", "left")
+            .join(spread, "word", "left")
+            .select(
+                "word",
+                "occurrences",
+                F.coalesce("neighbours", F.lit(0)).alias("neighbours"),
+                F.coalesce("value", F.lit(0.0)).alias("polarity"),
+            )
+        )
+        found = stored(found, "context-lexicon")
+
+    learned = found.select(
+        "word",
+        F.col("polarity").cast("decimal(9,6)").alias("polarity"),
+        F.lit(None).cast("decimal(3,2)").alias("intensity"),
+        F.lit(False).alias("negator"),
+    ).where("polarity != 0")
+    reviewed = articles.select("object_key", "text").join(_human_labels(spark, data_dir), "object_key")
+    agreement = [
+        score_texts(reviewed, "object_key", "text", words).agg(
+            F.lit(name).alias("labels"),
+            F.count(F.lit(1)).alias("articles"),
+            F.count_if(F.col("label") == F.col("human_label")).alias("agreeing"),
+        )
+        for name, words in (("lexicon", lexicon), ("with new words", lexicon.unionByName(learned)))
+    ]
+    agreement[0].union(agreement[1]).write.parquet(f"{root}/agreement")
+    return found
+
+
 def sentiment_accuracy(spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_CUTOFF) -> DataFrame:
     """How often the lexicon and both classifiers agree with people on later articles."""
     bayes = models.naive_bayes_sentiment(spark, data_dir, cutoff)
