@@ -193,6 +193,18 @@ def test_shards_are_even_gapless_and_keep_equal_texts(docs, texts, empty, spark)
     assert shard_documents(empty, shards=3).count() == 0
 
 
+def test_large_groups_of_equal_texts_share_a_shard_of_equal_bytes(spark):
+    # Four shards of about 2,500 rows: groups of 60 %, 30 % and five of 5 % of a shard.
+    groups = [1500, 750, *[125] * 5]
+    copies = [n for n, rows in enumerate(groups) for _ in range(rows)]
+    texts = [f"{'shared' if i < len(copies) else 'single'} text {copies[i] if i < len(copies) else i:09}" for i in range(10_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = shard_documents(docs, shards=4).collect()
+    size = Counter(r.shard for r in rows)
+    assert set(size) == set(range(4)) and max(size.values()) < 1.03 * min(size.values())
+    assert len({(r.text, r.shard) for r in rows}) == len(set(texts))
+
+
 def greedy(word, vocabulary):
     """Longest match by trying every length; 1 if the word cannot be spelt."""
     at = n = 0

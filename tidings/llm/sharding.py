@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +24,7 @@ from tidings.operators.components import stored
 DIGIT = 12  # bits per selection step
 POSITION_BITS = 20  # resolution of a dimension within a node
 TOLERANCE = 0.001  # of a shard's bytes: accuracy of each cut
-WHOLE_GROUP = 0.01  # of a shard's bytes: smaller groups of equal texts stay together
+LIGHT_GROUP = 0.01  # of a shard's bytes: a cut passes beside such a group without making up for it
 
 
 def text_dimensions(text: Column) -> list[Column]:
@@ -55,6 +56,7 @@ class Level:
     width: np.ndarray
     cut: np.ndarray  # of the first key: position along the dimension, then text hash
     tie: np.ndarray  # of the second key: a hash of the document's id
+    moved: list[np.ndarray] = field(default_factory=list)  # first keys of groups that go left whole, -1 for none
 
     def first_key(self, node: Column) -> Column:
         value = F.element_at("_x", _at(self.dimension, node).cast("int") + 1)
@@ -65,10 +67,15 @@ class Level:
     def child(self, node: Column) -> Column:
         def side(key: Column) -> Column:
             cut = _at(self.cut, node)
-            return (key > cut) | ((key == cut) & (F.col("_k2") >= _at(self.tie, node)))
+            right = (key > cut) | ((key == cut) & (F.col("_k2") >= _at(self.tie, node)))
+            return right & self.stays(key, node)
 
         return node * 2 + _let(self.first_key(node), side).cast("int")
 
+    def stays(self, key: Column, node: Column) -> Column:
+        """Whether the cut decides the row's side: its group was not moved."""
+        return reduce(lambda found, keys: found & (key != _at(keys, node)), self.moved, F.lit(True))
+
     def descend(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_node", _let(F.col("_node"), self.child))
 
@@ -86,7 +93,12 @@ def _keyed(docs: DataFrame, dimensions: list[Column]) -> DataFrame:
 
 
 def _cut_level(rows: DataFrame, leaves: list[int], spread: np.ndarray, target: float) -> Level:
-    """Find every node's widest dimension and its weighted median."""
+    """Find every node's widest dimension and its weighted median.
+
+    Where the median falls into a larger group of equal texts, the whole group goes
+    left and the median of the other rows is sought again, so that the bytes stay
+    equal. Only a group that outweighs the left side is split, by document ids.
+    """
     n, dims = len(leaves), len(spread)
     ends = [f(F.element_at("_x", d + 1)) for d in range(dims) for f in (F.min, F.max)]
     size, low, high = np.zeros(n), np.zeros((n, dims)), np.zeros((n, dims))
@@ -97,33 +109,57 @@ def _cut_level(rows: DataFrame, leaves: list[int], spread: np.ndarray, target: f
     width = (high - low)[nodes, dimension]
     level = Level(dimension, low[nodes, dimension], np.where(width > 0, width, 1.0), np.zeros(n, np.int64), np.zeros(n, np.int64))
     left = np.array([k - k // 2 for k in leaves])
-    need = size * left / np.array(leaves)
+    room = size * left / np.array(leaves)  # bytes that the left side still takes
     level.cut[np.array(leaves) == 1] = 1 << 61  # a finished leaf moves on whole
-    open_ = (np.array(leaves) > 1) & (size > 0)
     keyed = rows.select("_node", "_size", level.first_key(F.col("_node")).alias("_k1"), "_k2")
-    prefix = np.zeros(n, dtype=np.int64)
-    for step in range(10):
+    seeking, split = (np.array(leaves) > 1) & (size > 0), np.zeros(n, bool)
+    inner = np.zeros(n)
+    while seeking.any():
+        others = keyed.where(level.stays(F.col("_k1"), F.col("_node")))
+        met = _select(others, "_k1", seeking, room, level.cut, target)
+        seeking, moved = np.zeros(n, bool), np.full(n, -1)
+        for node, (key, held, need) in met.items():
+            if held <= LIGHT_GROUP * target:
+                level.cut[node] = key + (need > held / 2)
+            elif held <= room[node]:
+                moved[node] = key
+                room[node] -= held
+                seeking[node] = room[node] > TOLERANCE * target
+            else:
+                level.cut[node], inner[node], split[node] = key, need, True
+        if (moved >= 0).any():
+            level.moved.append(moved)
+    if split.any():
+        group = keyed.where(F.col("_k1") == _at(level.cut, F.col("_node")))
+        for node, (key, held, need) in _select(group, "_k2", split, inner, level.tie, target).items():
+            level.tie[node] = key + (need > held / 2)
+    return level
+
+
+def _select(rows: DataFrame, key: str, nodes: np.ndarray, need: np.ndarray, cut: np.ndarray, target: float) -> dict:
+    """Set ``cut`` where the rows below it hold the needed bytes, for the given nodes.
+
+    Nodes in which one key's rows are too heavy for that are returned instead: the
+    key, its bytes, and how many of them are needed.
+    """
+    open_, need, prefix, met = nodes.copy(), need.copy(), np.zeros(len(nodes), dtype=np.int64), {}
+    for step in range(5):
         if not open_.any():
             break
-        key, place = ("_k1", step) if step < 5 else ("_k2", step - 5)
-        inside = _at(open_, F.col("_node")) & (F.shiftright(key, 5 * DIGIT - DIGIT * place) == _at(prefix, F.col("_node")))
-        if step >= 5:
-            inside &= F.col("_k1") == _at(level.cut, F.col("_node"))
-        digit = F.shiftright(key, 4 * DIGIT - DIGIT * place) % (1 << DIGIT)
-        sums = keyed.where(inside).groupBy("_node", digit.alias("digit")).agg(F.sum("_size").alias("size"))
+        inside = _at(open_, F.col("_node")) & (F.shiftright(key, 5 * DIGIT - DIGIT * step) == _at(prefix, F.col("_node")))
+        digit = F.shiftright(key, 4 * DIGIT - DIGIT * step) % (1 << DIGIT)
+        sums = rows.where(inside).groupBy("_node", digit.alias("digit")).agg(F.sum("_size").alias("size"))
         running = F.sum("size").over(Window.partitionBy("_node").orderBy("digit"))
         holds_median = (F.col("upto") >= _at(need, F.col("_node"))) & (F.col("upto") - F.col("size") < _at(need, F.col("_node")))
-        for node, digit_found, held, upto in sums.withColumn("upto", running).where(holds_median).collect():
+        for node, found, held, upto in sums.withColumn("upto", running).where(holds_median).collect():
             need[node] -= upto - held
-            prefix[node] = (prefix[node] << DIGIT) + digit_found
-            whole = step == 4 and held <= WHOLE_GROUP * target
-            if held <= TOLERANCE * target or whole or step == 9:
-                edge = (prefix[node] + (need[node] > held / 2)) << (4 * DIGIT - DIGIT * place)
-                (level.cut if step < 5 else level.tie)[node] = edge
+            prefix[node] = (prefix[node] << DIGIT) + found
+            if held <= TOLERANCE * target:
+                cut[node] = (prefix[node] + (need[node] > held / 2)) << (4 * DIGIT - DIGIT * step)
                 open_[node] = False
             elif step == 4:
-                level.cut[node], prefix[node] = prefix[node], 0
-    return level
+                met[node] = (int(prefix[node]), held, need[node])
+    return met
 
 
 def shard_documents(
@@ -137,8 +173,8 @@ def shard_documents(
     Shards hold near equal bytes, counting a text's UTF-8 bytes and one more; a
     null text has none. Their number is given, or follows from ``target_bytes``.
     ``dimensions`` are numeric columns, by default taken from the text; null
-    counts as 0. Documents with equal texts share a shard unless the group is
-    larger than a hundredth of one; then ids decide. Existing columns ``shard``
+    counts as 0. Documents with equal texts share a shard, unless equal bytes demand
+    that the group is split; then ids decide. Existing columns ``shard``
     and ``slot`` are replaced. Repeated rows keep separate slots.
     """
     docs = docs.drop("shard", "slot")
