@@ -25,6 +25,7 @@ DIGIT = 12  # bits per selection step
 POSITION_BITS = 20  # resolution of a dimension within a node
 TOLERANCE = 0.001  # of a shard's bytes: accuracy of each cut
 LIGHT_GROUP = 0.01  # of a shard's bytes: a cut passes beside such a group without making up for it
+MOVES = 3  # heavier groups that one cut moves aside whole
 
 
 def text_dimensions(text: Column) -> list[Column]:
@@ -97,7 +98,8 @@ def _cut_level(rows: DataFrame, leaves: list[int], spread: np.ndarray, target: f
 
     Where the median falls into a larger group of equal texts, the whole group goes
     left and the median of the other rows is sought again, so that the bytes stay
-    equal. Only a group that outweighs the left side is split, by document ids.
+    equal. A group that outweighs the left side is split by document ids, and so is
+    one that the median meets after ``MOVES`` others.
     """
     n, dims = len(leaves), len(spread)
     ends = [f(F.element_at("_x", d + 1)) for d in range(dims) for f in (F.min, F.max)]
@@ -118,10 +120,10 @@ def _cut_level(rows: DataFrame, leaves: list[int], spread: np.ndarray, target: f
         others = keyed.where(level.stays(F.col("_k1"), F.col("_node")))
         met = _select(others, "_k1", seeking, room, level.cut, target)
         seeking, moved = np.zeros(n, bool), np.full(n, -1)
-        for node, (key, held, need) in met.items():
-            if held <= LIGHT_GROUP * target:
+        for node, (key, held, need, documents) in met.items():
+            if held <= LIGHT_GROUP * target or documents == 1:
                 level.cut[node] = key + (need > held / 2)
-            elif held <= room[node]:
+            elif held <= room[node] and len(level.moved) < MOVES:
                 moved[node] = key
                 room[node] -= held
                 seeking[node] = room[node] > TOLERANCE * target
@@ -131,7 +133,7 @@ def _cut_level(rows: DataFrame, leaves: list[int], spread: np.ndarray, target: f
             level.moved.append(moved)
     if split.any():
         group = keyed.where(F.col("_k1") == _at(level.cut, F.col("_node")))
-        for node, (key, held, need) in _select(group, "_k2", split, inner, level.tie, target).items():
+        for node, (key, held, need, _) in _select(group, "_k2", split, inner, level.tie, target).items():
             level.tie[node] = key + (need > held / 2)
     return level
 
@@ -140,7 +142,7 @@ def _select(rows: DataFrame, key: str, nodes: np.ndarray, need: np.ndarray, cut:
     """Set ``cut`` where the rows below it hold the needed bytes, for the given nodes.
 
     Nodes in which one key's rows are too heavy for that are returned instead: the
-    key, its bytes, and how many of them are needed.
+    key, its bytes, how many of them are needed, and its number of documents.
     """
     open_, need, prefix, met = nodes.copy(), need.copy(), np.zeros(len(nodes), dtype=np.int64), {}
     for step in range(5):
@@ -148,17 +150,17 @@ def _select(rows: DataFrame, key: str, nodes: np.ndarray, need: np.ndarray, cut:
             break
         inside = _at(open_, F.col("_node")) & (F.shiftright(key, 5 * DIGIT - DIGIT * step) == _at(prefix, F.col("_node")))
         digit = F.shiftright(key, 4 * DIGIT - DIGIT * step) % (1 << DIGIT)
-        sums = rows.where(inside).groupBy("_node", digit.alias("digit")).agg(F.sum("_size").alias("size"))
+        sums = rows.where(inside).groupBy("_node", digit.alias("digit")).agg(F.sum("_size").alias("size"), F.count("*").alias("documents"))
         running = F.sum("size").over(Window.partitionBy("_node").orderBy("digit"))
         holds_median = (F.col("upto") >= _at(need, F.col("_node"))) & (F.col("upto") - F.col("size") < _at(need, F.col("_node")))
-        for node, found, held, upto in sums.withColumn("upto", running).where(holds_median).collect():
+        for node, found, held, documents, upto in sums.withColumn("upto", running).where(holds_median).collect():
             need[node] -= upto - held
             prefix[node] = (prefix[node] << DIGIT) + found
             if held <= TOLERANCE * target:
                 cut[node] = (prefix[node] + (need[node] > held / 2)) << (4 * DIGIT - DIGIT * step)
                 open_[node] = False
             elif step == 4:
-                met[node] = (int(prefix[node]), held, need[node])
+                met[node] = (int(prefix[node]), held, need[node], documents)
     return met
 
 
@@ -174,7 +176,7 @@ def shard_documents(
     null text has none. Their number is given, or follows from ``target_bytes``.
     ``dimensions`` are numeric columns, by default taken from the text; null
     counts as 0. Documents with equal texts share a shard, unless equal bytes demand
-    that the group is split; then ids decide. Existing columns ``shard``
+    that a group of more than a hundredth of a shard is split; then ids decide. Existing columns ``shard``
     and ``slot`` are replaced. Repeated rows keep separate slots.
     """
     docs = docs.drop("shard", "slot")
