@@ -159,7 +159,7 @@ def holdout_features(spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_C
     train_keys = corpus.sentiment.where(F.col("ts") < boundary).select("object_key")
     test = corpus.sentiment.where(F.col("ts") >= boundary)
     train_kept = corpus.kept_tokens.join(train_keys, "object_key", "left_semi")
-    train_counts = wd.word_label_pivot(wd.word_label_counts(train_kept, corpus.lemmas))
+    train_counts = wd.word_label_pivot(wd.word_label_counts(train_kept, corpus.lemma_forms))
     return corpus.features(frequencies=train_counts, labelled=test)
 
 
