@@ -27,3 +27,18 @@ def test_global_rank_matches_a_sorted_list(spark):
     got = {r.source: r.rank for r in global_rank(df, [F.desc("score"), F.asc("source")], partitions=6).collect()}
     expected = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert got == {name: i + 1 for i, (name, _) in enumerate(expected)}
+
+
+def test_lemmas_come_to_the_rows_without_a_shuffle(spark):
+    from tidings.operators.lemmas import with_lemmas
+
+    rows = spark.createDataFrame([("a1", "storms"), ("a1", "of")], "object_key string, token string")
+    forms = spark.createDataFrame([("storms", "storm")], "token string, lemma string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = with_lemmas(rows, forms)
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.lemma for r in found.collect()) == ["of", "storm"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
