@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -248,6 +249,18 @@ def test_languages_are_learned_and_odd_texts_rejected(spark, empty):
     assert df.select(untaught.column(F.col("text")).alias("p")).where("p.lang = 'und'").count() == 100
 
 
+def test_learning_languages_takes_little_memory(spark):
+    rng = random.Random(2)
+    rows = [(k, prose(rng, 500), lang) for k, lang in enumerate(["xx", "yy"] * 200)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    tracemalloc.start()
+    try:
+        fit_languages(labelled)
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_texts_of_other_languages_are_rejected(spark, sf01):
     documents = spark.read.parquet(f"{sf01}/documents.parquet")
     model = fit_languages(documents.where("doc_id % 3 != 0").select("doc_id", "text", "lang"))

@@ -123,14 +123,15 @@ def fit_languages(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Lan
     chosen = usable.select("doc_id", F.xxhash64(F.lit("language"), "doc_id").alias("order")).orderBy("order").limit(max_rows)
     # At most max_rows small rows, so their broadcast is bounded.
     sample = usable.join(F.broadcast(chosen.distinct()), "doc_id").select("text", "lang", "order")
-    rows = sample.mapInArrow(_bags, "lang string, order long, ids array<int>, counts array<float>").toPandas()
+    # As Arrow: a Python object for each subword would take ten times the memory.
+    rows = sample.mapInArrow(_bags, "lang string, order long, ids array<int>, counts array<float>").toArrow().to_pandas()
     rows = rows[rows["ids"].map(len) > 0].sort_values(["order", "lang"])
     languages = sorted(rows["lang"].dropna().unique())
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 1)), np.zeros(1))
     # Disguised texts have no language; their class comes last.
     target = np.array([len(languages) if lang is None else languages.index(lang) for lang in rows["lang"]])
-    bags = [(np.asarray(i), np.asarray(c) / np.sum(c)) for i, c in zip(rows["ids"], rows["counts"])]
+    bags = [(i, c / np.sum(c, dtype=np.float64)) for i, c in zip(rows["ids"], rows["counts"])]
     draw = np.random.default_rng(7)
     embedding = draw.normal(0, 1 / SIZE, (BUCKETS, SIZE)).astype(np.float32)
     weights, bias = np.zeros((SIZE, len(languages) + 1), dtype=np.float32), np.zeros(len(languages) + 1, dtype=np.float32)
