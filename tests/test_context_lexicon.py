@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidings.operators.propagation import spread_values
 from tidings.plans import reviews
 from tidings.plans.articles import corpus_for
+from tidings.plans.corpus import CONTENT_COLUMNS, Corpus
 from tidings.sources.tables import read_table
 
 
@@ -66,3 +67,20 @@ def test_spreading_over_chains_islands_and_signs(spark):
     reverse = dict(spread_values(links, known.withColumn("value", -F.col("value")), 0.85, 1e-6).collect())
     assert reverse == pytest.approx({word: -value for word, value in got.items()}, abs=1e-12)
     assert spread_values(links.where("weight > 9"), known, 0.85, 1e-6).collect() == []
+
+
+def test_a_task_sorts_the_words_of_few_articles_however_many_there_are(spark):
+    article = {c: F.lit(None).cast("string") for c in CONTENT_COLUMNS} | {
+        "object_key": F.concat(F.lit("a"), F.col("id")),
+        **{c: F.lit("one of two") for c in ("title", "description", "snippet")},
+    }
+    articles = spark.range(2000).select(*[column.alias(name) for name, column in article.items()])
+    skipped = spark.createDataFrame([("of",)], "word string")
+    rows = reviews.following_words(Corpus(articles, None), skipped, text_per_task=1000)
+    assert {(r.word, r.next): r["count"] for r in rows.groupBy("word", "next").count().collect()} == {
+        ("one", "two"): 6000,
+        ("two", "one"): 4000,
+        ("two", None): 2000,
+    }
+    # 2,000 articles of 32 characters: 64 tasks with 188 words on average.
+    assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 600

@@ -7,6 +7,8 @@ article.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,11 +23,13 @@ from tidings.operators.sentiment import score_texts
 from tidings.operators.words import explode_with_position
 from tidings.plans import models
 from tidings.plans.articles import corpus_for
+from tidings.plans.corpus import Corpus, with_text
 from tidings.plans.features import HOLDOUT_CUTOFF
 from tidings.session import new_output_dir
 from tidings.sources.tables import read_table
 
 WORD_FEATURES = 1 << 16  # hashed word features of the review model
+TEXT_PER_TASK = 10_000_000  # characters whose words one task sorts
 
 
 def consensus(reviews: DataFrame) -> DataFrame:
@@ -75,6 +79,21 @@ def lexicon_candidates(spark: SparkSession, data_dir: str, min_articles: int = 1
     return unknown.join(F.broadcast(totals)).select("word", "positive", "negative", lean.alias("lean"))
 
 
+def following_words(corpus: Corpus, skipped: DataFrame, text_per_task: int = TEXT_PER_TASK) -> DataFrame:
+    """``(word, next)``: every word of each article with the one after it, as if the
+    ``skipped`` words weren't there; ``next`` is null at the end.
+
+    A task sorts all words of its articles, and these take far more room than the
+    shuffled text. So the number of tasks follows the length of the text.
+    """
+    length = with_text(corpus.articles).agg(F.sum(F.length("text"))).first()[0] or 0
+    tasks = max(corpus.articles.sparkSession.sparkContext.defaultParallelism, math.ceil(length / text_per_task))
+    articles = Corpus(corpus.articles, corpus.resources, tasks).kept_articles
+    tokens = explode_with_position(articles, ["object_key"], sentiment_tokens(F.col("text")), "pos", "word")
+    following = F.lead("word").over(Window.partitionBy("object_key").orderBy("pos")).alias("next")
+    return tokens.join(skipped, "word", "left_anti").select("word", following)
+
+
 def context_lexicon(
     spark: SparkSession, data_dir: str, damping: float = 0.85, error: float = 1e-5, root: str | None = None
 ) -> DataFrame:
@@ -87,14 +106,12 @@ def context_lexicon(
     new words added to it.
     """
     root = root or new_output_dir(spark, "context_lexicon")
-    articles = corpus_for(spark, data_dir).kept_articles
+    corpus = corpus_for(spark, data_dir)
     lexicon = read_table(spark, data_dir, "lexicon")
     skipped = read_table(spark, data_dir, "stop_words").select("word").union(
         lexicon.where("polarity is null").select("word")
     )
-    tokens = explode_with_position(articles, ["object_key"], sentiment_tokens(F.col("text")), "pos", "word")
-    following = F.lead("word").over(Window.partitionBy("object_key").orderBy("pos")).alias("next")
-    pairs = tokens.join(skipped, "word", "left_anti").select("word", following)
+    pairs = following_words(corpus, skipped)
     with work_tables(spark) as keep:
         pairs = keep(pairs.groupBy("word", "next").agg(F.count(F.lit(1)).alias("n")), "word-pairs")
 
@@ -122,7 +139,7 @@ def context_lexicon(
         F.lit(None).cast("decimal(3,2)").alias("intensity"),
         F.lit(False).alias("negator"),
     ).where("polarity != 0")
-    reviewed = articles.select("object_key", "text").join(_human_labels(spark, data_dir), "object_key")
+    reviewed = corpus.kept_articles.select("object_key", "text").join(_human_labels(spark, data_dir), "object_key")
     agreement = [
         score_texts(reviewed, "object_key", "text", words).agg(
             F.lit(name).alias("labels"),
