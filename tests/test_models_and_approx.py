@@ -192,3 +192,9 @@ def test_word_vectors_place_theme_words_together(spark):
     within = [cos(vectors[a], vectors[b]) for t in themes.values() for a in t for b in t if a < b]
     across = [cos(vectors[a], vectors[b]) for a in themes[0] for b in themes[1]]
     assert np.mean(within) > np.mean(across)
+
+
+def test_logistic_model_scores_without_reading_the_text_again(spark, data, tmp_path):
+    scored = models.sentiment_logistic_model(spark, data, model_path=str(tmp_path / "m"))
+    assert scored.inputFiles()
+    assert not [f for f in scored.inputFiles() if "articles.parquet" in f]
