@@ -198,3 +198,11 @@ def test_logistic_model_scores_without_reading_the_text_again(spark, data, tmp_p
     scored = models.sentiment_logistic_model(spark, data, model_path=str(tmp_path / "m"))
     assert scored.inputFiles()
     assert not [f for f in scored.inputFiles() if "articles.parquet" in f]
+
+
+def test_topics_read_the_text_once_and_need_no_labels(spark, data):
+    lists = models._word_lists(spark, data)
+    assert not [f for f in lists.inputFiles() if "lexicon.parquet" in f]
+    topics = models.fit_topics(lists, k=2, max_iter=1)
+    assert topics.count() == lists.count()
+    assert not [f for f in topics.inputFiles() if "articles.parquet" in f]
