@@ -206,3 +206,10 @@ def test_topics_read_the_text_once_and_need_no_labels(spark, data):
     topics = models.fit_topics(lists, k=2, max_iter=1)
     assert topics.count() == lists.count()
     assert not [f for f in topics.inputFiles() if "articles.parquet" in f]
+
+
+def test_word_vectors_read_the_text_once(spark, data):
+    lists = models._word_lists(spark, data)
+    vectors = models.fit_word_vectors(lists, size=4)
+    assert not [f for f in vectors.inputFiles() if "articles.parquet" in f]
+    assert vectors.count() == lists.selectExpr("explode(words) as word").distinct().count()
